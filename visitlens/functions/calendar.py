@@ -12,7 +12,7 @@ from pyspark.sql import Column, functions as F
 def parse_compact_date(c: Column | str) -> Column:
     """``20250131`` (int or text) as a date; an invalid day gives NULL for that row only."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def epoch_to_timestamp(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from visitlens.schemas import BOOLEAN_LEAVES, INTEGER_LEAVES, JSON_COLUMNS, SCAL
 
 
 def _leaf_sql(name: str, path: list[str]) -> str:
-    text = f"json_extract_string({path[0]}, '$.{'.'.join(path[1:])}')"
+    text = f"(CASE WHEN json_valid({path[0]}) THEN json_extract_string({path[0]}, '$.{'.'.join(path[1:])}') END)"
     if name in INTEGER_LEAVES:
         return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]{{1,18}}') THEN CAST({text} AS BIGINT) END AS {name}"
     if name in BOOLEAN_LEAVES:
