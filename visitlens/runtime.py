@@ -32,6 +32,9 @@ def build_session(master: str | None = None, app_name: str = "visitlens", **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark.driver.memory" not in conf:
+            # In local mode the driver JVM runs every task.
+            conf = {**conf, "spark.driver.memory": "12g"}
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
