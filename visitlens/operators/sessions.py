@@ -49,15 +49,17 @@ def flatten_valid(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     return parsed.select(*[F.col(c) for c in SCALAR_COLUMNS], *flat_leaf_columns(), *json_fingerprint(), *extra)
 
 
-def valid_sessions(raw: DataFrame, exact: bool = False) -> DataFrame:
+def valid_sessions(raw: DataFrame, exact: bool = False, keep_raw: bool = False) -> DataFrame:
     """Distinct valid rows of a raw visit table, flattened.
 
     Rows that share a sessionId on different dates are different rows and all
-    stay.  Columns: the flat sessions columns (see ``schemas.FLAT_COLUMNS``).
+    stay.  Columns: the flat sessions columns (see ``schemas.FLAT_COLUMNS``),
+    followed by the four raw JSON cells when ``keep_raw`` is set (for orders
+    defined on the raw row).
     """
-    flat = flatten_valid(raw, keep_raw=exact)
+    flat = flatten_valid(raw, keep_raw=exact or keep_raw)
     keys = SCALAR_COLUMNS + (JSON_COLUMNS if exact else _FP)
-    return flat.dropDuplicates(keys).select(*FLAT_COLUMNS)
+    return flat.dropDuplicates(keys).select(*FLAT_COLUMNS, *(JSON_COLUMNS if keep_raw else []))
 
 
 def with_split(df: DataFrame, split: str) -> DataFrame:
