@@ -18,9 +18,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a table read as fewer splits than the cluster has task slots.
+
+    JSON decoding is the costly step of every session query; a table stored as a
+    few large row groups would otherwise be decoded by a few tasks.  Inputs
+    with at least as many splits as slots (any large table) are left as read.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_sessions(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """Raw visit rows of one split, with the explicit raw schema."""
-    return spark.read.schema(SESSIONS_RAW).parquet(table_path(data_dir, f"sessions_{split}"))
+    return spread(spark.read.schema(SESSIONS_RAW).parquet(table_path(data_dir, f"sessions_{split}")))
 
 
 def read_export(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
