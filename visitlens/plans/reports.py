@@ -235,3 +235,38 @@ FROM s"""
 
 EARLIEST_SESSIONS_SQL = TRAIN + """SELECT fullVisitorId, sessionId, visitStartTime, date, channelGrouping FROM s
 ORDER BY visitStartTime, sessionId, date LIMIT 5"""
+
+
+def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration outputs in one long table (section, item, value): daily
+    revenue, page views and sessions, correlations of the numeric columns,
+    category frequencies, sessions per local weekday, and the size of the page
+    views versus revenue scatter."""
+    from visitlens.operators.correlation import correlation_matrix
+    from visitlens.functions.measures import revenue_or_zero
+
+    s = _train(spark, data_dir)
+    daily = R.daily_totals(s).select(
+        F.explode(F.array(*[
+            F.struct(F.lit(f"daily_{m}").alias("section"), F.col("date").cast("string").alias("item"),
+                     F.col(m).cast("double").alias("value"))
+            for m in ("revenue", "pageviews", "sessions", "visit_number_sum")
+        ])).alias("r")
+    ).select("r.*")
+    numeric = s.withColumns({"revenue": revenue_or_zero(), "device_isMobile": F.col("device_isMobile").cast("int")})
+    corr = correlation_matrix(numeric, ["visitNumber", "totals_hits", "totals_pageviews", "revenue", "device_isMobile"]).select(
+        F.lit("correlation").alias("section"), F.concat_ws("|", "col_a", "col_b").alias("item"), F.col("corr").alias("value")
+    )
+    freq = R.value_counts(s).select(
+        F.lit("frequency").alias("section"), F.concat_ws("=", "column_name", "value").alias("item"),
+        F.col("sessions").cast("double").alias("value"),
+    )
+    wd, keys = R.weekday_key(s)
+    weekday = R.revenue_breakdown(wd, keys).select(
+        F.lit("weekday_sessions").alias("section"), F.col("weekday").cast("string").alias("item"),
+        F.col("sessions").cast("double").alias("value"),
+    )
+    scatter = R.revenue_vs_pageviews(s).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+        F.lit("scatter").alias("section"), F.lit("purchasing_sessions").alias("item"), "value"
+    )
+    return daily.unionByName(corr).unionByName(freq).unionByName(weekday).unionByName(scatter)
