@@ -63,6 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``shared_dir`` adds a folder per
+    application); outputs meant to outlive one application go here."""
+    current = shared_dir(spark).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else current.rsplit("/", 1)[0]
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
