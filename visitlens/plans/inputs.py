@@ -1,20 +1,87 @@
-"""The inputs every query starts from, read from a folder of Parquet tables."""
+"""The inputs every query starts from, read from a folder of Parquet tables.
+
+Decoding the JSON cells is the costly part of every session query, so the
+distinct valid flat sessions of both splits are written once per input, as a
+Parquet table partitioned by split under the shared checkpoint folder, and
+queries read the columns they need from it.  The table is keyed by the input
+files (path, size, modification time) and a format version, so a changed
+input is decoded again; it is written to a temporary folder and renamed into
+place, so a reader never sees a partial table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import json
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitlens.operators.sessions import valid_sessions, with_split
-from visitlens.sources.tables import read_sessions
+from visitlens.runtime import shared_root
+from visitlens.schemas import FLAT_COLUMNS
+from visitlens.sources.tables import SPLITS, read_sessions, table_path
+
+#: Bumped when the flat sessions change meaning, so older stored tables are not read.
+FLAT_VERSION = 1
+
+
+def input_signature(data_dir: str, names: list[str]) -> list:
+    """(file, size, mtime) of every file of the named tables; paths alone off the local file system."""
+    out = []
+    for name in names:
+        path = table_path(data_dir, name)
+        local = path.removeprefix("file:")
+        if "://" in path and not path.startswith("file:"):
+            out.append(path)
+        elif os.path.isfile(local):
+            out.append([(os.path.abspath(local), os.path.getsize(local), int(os.path.getmtime(local)))])
+        else:
+            out.append(sorted(
+                (os.path.abspath(os.path.join(root, f)), os.path.getsize(os.path.join(root, f)),
+                 int(os.path.getmtime(os.path.join(root, f))))
+                for root, _, files in os.walk(local) for f in files
+            ))
+    return out
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def flat_sessions_table(spark: SparkSession, data_dir: str) -> str:
+    """Path of the stored flat sessions of ``data_dir``, writing it first if needed."""
+    key = json.dumps([FLAT_VERSION, input_signature(data_dir, [f"sessions_{s}" for s in SPLITS])], default=str)
+    root = f"{shared_root(spark)}/visitlens-flat"
+    final = f"{root}/{hashlib.sha256(key.encode()).hexdigest()[:20]}"
+    final_path, fs = _hadoop_fs(spark, final)
+    if fs.exists(final_path.suffix("/_SUCCESS")):
+        return final
+    flat = None
+    for split in SPLITS:
+        s = with_split(valid_sessions(read_sessions(spark, data_dir, split)), split)
+        flat = s if flat is None else flat.unionByName(s)
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    flat.write.partitionBy("split").parquet(staging)
+    staging_path, _ = _hadoop_fs(spark, staging)
+    if not fs.rename(staging_path, final_path) and not fs.exists(final_path.suffix("/_SUCCESS")):
+        raise RuntimeError(f"could not store flat sessions at {final}")
+    if fs.exists(staging_path):
+        # Another run stored the same table first; drop this run's own copy.
+        fs.delete(staging_path, True)
+    return final
 
 
 def sessions(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Distinct valid flat sessions of one split."""
-    return valid_sessions(read_sessions(spark, data_dir, split))
+    stored = spark.read.parquet(flat_sessions_table(spark, data_dir))
+    return stored.where(F.col("split") == split).select(*FLAT_COLUMNS)
 
 
 def both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid flat sessions of train and test, with a split column."""
-    return with_split(sessions(spark, data_dir, "train"), "train").unionByName(
-        with_split(sessions(spark, data_dir, "test"), "test")
-    )
+    stored = spark.read.parquet(flat_sessions_table(spark, data_dir))
+    return stored.select("split", *FLAT_COLUMNS)
