@@ -65,3 +65,15 @@ def test_rollup_and_visitor_rmse(spark):
     assert abs(r["sum_logs"] - math.log(4)) < 1e-12 and abs(r["log_of_sum"] - math.log(3)) < 1e-12
     e = visitor_rmse(s, "revenue").collect()[0]
     assert abs(e["rmse"]) < 1e-12 and e["visitors"] == 1
+
+
+def test_hot_export_keys_are_salted_without_changing_the_join(spark):
+    sessions = spark.createDataFrame(
+        [("train", f"v{i}", 20 if i % 3 else 10 + i) for i in range(30)], "split string, fullVisitorId string, visitId long"
+    )
+    export = _export(spark, ["20"] * 25 + ["11", "13", None, "99"])
+    cols = ["fullVisitorId", "visitId", "ext_sessions", "matched"]
+    plain = enrich(sessions, export, hot_key_rows=10_000).select(*cols).collect()
+    salted = enrich(sessions, export, hot_key_rows=4).select(*cols).collect()
+    assert sorted(salted) == sorted(plain)
+    assert len(plain) == 20 * 25 + 10

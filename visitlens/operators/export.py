@@ -54,17 +54,46 @@ def session_visit_key(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("_vid", F.col("visitId").cast("string"))
 
 
-def enrich(sessions: DataFrame, export: DataFrame) -> DataFrame:
+#: Export rows per visit id above which the key is spread over salt buckets.
+HOT_KEY_ROWS = 100_000
+#: Most hot keys whose table is broadcast; past it the plain join (with adaptive skew handling) is used.
+MAX_HOT_KEYS = 100_000
+
+
+def enrich(sessions: DataFrame, export: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left join of sessions to export rows of the same split on visit id text.
 
     One row per matching (session, export row) pair and one row per unmatched
     session; export measures of unmatched rows, and NULL measures of matched
     ones, become 0.  ``matched`` tells them apart.  Both inputs need ``split``.
+
+    A visit id with more than ``hot_key_rows`` export rows is joined apart: its
+    export rows are spread over ceil(rows / hot_key_rows) salt buckets and its
+    sessions are repeated once per bucket, so no task receives the whole key.
+    Hot keys always have export rows, so every one of their sessions matches
+    and their part needs no unmatched rows.
     """
+    keys = ["split", "_vid"]
     ex = export.where(F.col("visitId").isNotNull()).select(
         "split", F.col("visitId").alias("_vid"), *EXT_MEASURES, F.lit(True).alias("_m")
     )
-    joined = session_visit_key(sessions).join(ex, ["split", "_vid"], "left")
+    left = session_visit_key(sessions)
+    hot = ex.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows)
+    hot = hot.select(*keys, F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_buckets"))
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+        joined = left.join(ex, keys, "left")
+    else:
+        hot = F.broadcast(hot)
+        cold = left.join(hot, keys, "left_anti").join(ex.join(hot, keys, "left_anti"), keys, "left")
+        # Any assignment of export rows to buckets gives the same join, so the
+        # row position can pick the bucket (repeated rows still spread).
+        salted_ex = ex.join(hot, keys).withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in EXT_MEASURES], F.monotonically_increasing_id()),
+                            F.col("_buckets")).cast("int")
+        ).drop("_buckets")
+        repeated = left.join(hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
+        joined = cold.unionByName(repeated.join(salted_ex, keys + ["_salt"]).drop("_salt"))
     zero = {c: F.coalesce(F.col(c), F.lit(0).cast(export.schema[c].dataType)) for c in EXT_MEASURES}
     return joined.withColumns(zero).withColumn("matched", F.coalesce(F.col("_m"), F.lit(False))).drop("_vid", "_m")
 
