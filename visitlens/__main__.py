@@ -28,7 +28,7 @@ def main() -> None:
     spark = build_session(args.master)
     df = fn(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -14,12 +14,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitlens.operators.sessions import valid_sessions, with_split
-from visitlens.runtime import shared_root
+from visitlens.runtime import path_exists, shared_root, write_once
 from visitlens.schemas import FLAT_COLUMNS
 from visitlens.sources.tables import SPLITS, read_sessions, table_path
 
@@ -46,32 +45,21 @@ def input_signature(data_dir: str, names: list[str]) -> list:
     return out
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def flat_sessions_table(spark: SparkSession, data_dir: str) -> str:
     """Path of the stored flat sessions of ``data_dir``, writing it first if needed."""
     key = json.dumps([FLAT_VERSION, input_signature(data_dir, [f"sessions_{s}" for s in SPLITS])], default=str)
-    root = f"{shared_root(spark)}/visitlens-flat"
-    final = f"{root}/{hashlib.sha256(key.encode()).hexdigest()[:20]}"
-    final_path, fs = _hadoop_fs(spark, final)
-    if fs.exists(final_path.suffix("/_SUCCESS")):
+    final = f"{shared_root(spark)}/visitlens-flat/{hashlib.sha256(key.encode()).hexdigest()[:20]}"
+    if path_exists(spark, f"{final}/_SUCCESS"):
         return final
-    flat = None
-    for split in SPLITS:
-        s = with_split(valid_sessions(read_sessions(spark, data_dir, split)), split)
-        flat = s if flat is None else flat.unionByName(s)
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    flat.write.partitionBy("split").parquet(staging)
-    staging_path, _ = _hadoop_fs(spark, staging)
-    if not fs.rename(staging_path, final_path) and not fs.exists(final_path.suffix("/_SUCCESS")):
-        raise RuntimeError(f"could not store flat sessions at {final}")
-    if fs.exists(staging_path):
-        # Another run stored the same table first; drop this run's own copy.
-        fs.delete(staging_path, True)
+
+    def write(path: str) -> None:
+        flat = None
+        for split in SPLITS:
+            s = with_split(valid_sessions(read_sessions(spark, data_dir, split)), split)
+            flat = s if flat is None else flat.unionByName(s)
+        flat.write.partitionBy("split").parquet(path)
+
+    write_once(spark, final, write)
     return final
 
 

@@ -83,3 +83,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(Path, FileSystem) of a path, through the session's Hadoop configuration."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_once(spark: SparkSession, final: str, write) -> bool:
+    """Writes a folder at most once: ``write(staging)`` fills a hidden staging
+    folder beside ``final``, which is then renamed into place.  If ``final``
+    already exists (an earlier attempt finished it) nothing is replaced and the
+    staging copy made here is removed.  Returns whether this call wrote it."""
+    parent, name = final.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    final_path, fs = hadoop_path(spark, final)
+    if fs.exists(final_path):
+        return False
+    write(staging)
+    staging_path, _ = hadoop_path(spark, staging)
+    fs.mkdirs(final_path.getParent())
+    if fs.rename(staging_path, final_path):
+        return True
+    if fs.exists(staging_path):
+        fs.delete(staging_path, True)
+    if not fs.exists(final_path):
+        raise RuntimeError(f"could not write {final}")
+    return False

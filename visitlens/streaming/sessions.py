@@ -7,9 +7,10 @@ newest visit seen, which must exceed how late a genuine row can arrive (four
 days in this feed).  A repeat arriving later than that is older than the
 watermark and is dropped, which is what a repeat needs.
 
-Sinks write each micro-batch into its own ``batch=<id>`` folder in overwrite
-mode, so a batch replayed after a failure replaces its earlier output instead
-of adding to it; together with the checkpoint this gives exactly-once tables.
+Sinks write each micro-batch into its own ``batch=<id>`` folder, staged and
+renamed into place, so a batch replayed after a failure finds its folder
+already written instead of adding to it; together with the checkpoint this
+gives exactly-once tables.
 Aggregates are written as changed rows per batch, and the current value of a
 key is its row from the latest batch.
 """
@@ -25,6 +26,7 @@ from visitlens.functions.calendar import epoch_to_timestamp, parse_compact_date
 from visitlens.functions.json_cells import all_cells_ok, first_bad_cell, flat_leaf_columns
 from visitlens.functions.measures import rate, revenue_or_zero
 from visitlens.operators.sessions import json_fingerprint, with_parsed_cells
+from visitlens.runtime import write_once
 from visitlens.schemas import SCALAR_COLUMNS, SESSIONS_RAW
 
 WATERMARK = "5 days"
@@ -63,8 +65,11 @@ def valid_flat_stream(parsed: DataFrame, watermark: str = WATERMARK) -> DataFram
 
 
 def _batch_writer(path: str):
+    """A micro-batch writer that writes ``batch=<id>`` once; a batch replayed
+    after a failure finds its folder written and adds nothing."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_once(batch.sparkSession, f"{path}/batch={batch_id}", lambda p: batch.write.parquet(p))
 
     return write
 
