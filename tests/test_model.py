@@ -50,3 +50,19 @@ def test_planted_signal_outranks_noise(spark, tmp_path):
     assert imp["x"] > imp["z"]
     splits = {r["feature"]: r["splits"] for r in split_counts(model, ["x", "z"], str(tmp_path / "m")).collect()}
     assert splits["x"] > splits.get("z", 0)
+
+
+def test_held_out_visitor_rmse_beats_train_mean(spark, small_dir, tmp_path):
+    from visitlens.modeling.evaluation import visitor_rmse
+    from visitlens.plans.model import prepared_tables
+
+    train, _ = prepared_tables(spark, small_dir)
+    folds = cross_validate(train, 5, max_rounds=30, patience=100, model_dir=str(tmp_path / "folds"))
+    model_scores, mean_scores = [], []
+    for f in folds:
+        held = train.where(F.col("fold") == f.fold)
+        mean = train.where(F.col("fold") != f.fold).agg(F.avg("label")).first()[0]
+        scored = f.model.transform(held)
+        model_scores.append(visitor_rmse(scored, "revenue").first()["rmse"])
+        mean_scores.append(visitor_rmse(held.withColumn("prediction", F.lit(mean)), "revenue").first()["rmse"])
+    assert sum(model_scores) / len(model_scores) < sum(mean_scores) / len(mean_scores)
