@@ -2,10 +2,11 @@
 
 A text is its set of word shingles.  Most texts share nothing and are all at
 distance 1, where no pivot tells them apart, so pivots are chosen close by: with
-shingles ordered from rare to frequent, two similar sets must share one of their
-first few, and the texts that have such a shingle get the smallest of them as
-their pivot.  Every similar pair has a pivot in common, and a pivot's texts are a
-region that is joined on its own.  Within a region, new pivots create Voronoi
+shingles ordered from rare to frequent, two similar sets must share ``SHARED`` of
+their first few.  Where many texts have one of these shingles, the smallest of
+them is the pivot of all; where few have it, they are paired, and pairs that meet
+often enough take the smaller text as pivot.  Every similar pair has a pivot in
+common, and a pivot's texts are a region that is joined on its own.  Within a region, new pivots create Voronoi
 cells; a text also goes to the cell of every pivot that is at most twice the
 radius farther away than its nearest, by the triangle inequality, and cells are
 split again until they are small or split no further.  Then all their texts are
@@ -38,6 +39,9 @@ from visitlens.llm.word_hashes import chunks, mix, shingles
 FREQUENT = 200_000
 #: Bits of the filter that names the texts with a neighbour.
 FILTER_BITS = 1 << 24
+#: First shingles that similar sets share at least, if they have as many; texts
+#: of a shingle that are paired.
+SHARED, FEW = 4, 8
 #: Texts of a region in one task, and of a cell whose texts are all compared.
 BLOCK, CELL = 3000, 200
 
@@ -107,8 +111,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     same = ["n", "same", "also"]
     sets = marked.where("n > 0 and id is not null").groupBy(*same).agg(F.min(F.col("id").cast(kind)).alias("one"), F.first("first").alias("first"))
     own = Window.partitionBy("shingle")
-    cells = sets.select("one", F.explode("first").alias("shingle")).select("one", F.min("one").over(own).alias("pivot"), F.max("one").over(own).alias("last"))
-    regions = stored(cells.where("pivot != last").select("pivot", "one").distinct(), "regions")
+    cells = sets.select("one", "n", F.explode("first").alias("shingle")).withColumns({
+        "pivot": F.min("one").over(own), "texts": F.count("*").over(own)}).where("texts > 1")
+    cells = stored(cells, "cells")
+    few = cells.where(F.col("texts") <= FEW).groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("one", "n"))).alias("x"))
+    pairs = few.select(F.posexplode("x").alias("i", "a"), "x").select("a", F.explode(F.slice("x", F.col("i") + 2, FEW)).alias("b"))
+    pairs = pairs.where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = pairs.where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(percent * F.greatest("a.n", "b.n") / 100)))
+    paired = pairs.select(F.col("a.one").alias("pivot"), F.explode(F.array("a.one", "b.one")).alias("one"))
+    regions = stored(cells.where(F.col("texts") > FEW).select("pivot", "one").union(paired).distinct(), "regions")
 
     bits = regions.select(F.pmod(F.xxhash64("one"), F.lit(FILTER_BITS)).alias("b")).groupBy((F.col("b") / 32768).cast("int").alias("at")).agg(
         F.bitmap_construct_agg(F.col("b") % 32768).alias("bits")).collect()  # at most FILTER_BITS / 8 bytes
@@ -168,7 +179,7 @@ def _marks(k: int, percent: int, order: tuple[np.ndarray, np.ndarray]):
         if len(known):
             at = np.minimum(np.searchsorted(known, found), len(known) - 1)
             found = found[np.argsort(np.where(known[at] == found, counts[at], 0), kind="stable")]
-        return found[:len(found) - -(-percent * len(found) // 100) + 1].view(np.int64)
+        return found[:len(found) - -(-percent * len(found) // 100) + SHARED].view(np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
