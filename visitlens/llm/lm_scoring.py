@@ -52,7 +52,7 @@ def learn(docs: DataFrame, depth: int, max_runs: int, held_out: Callable[[str |
     return ContextTree(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy(), depth)
 
 
-def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 2_000_000, held_out_fold: int = 2,
+def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 1_000_000, held_out_fold: int = 2,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Returns ``id_col``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (those in training), ``train_tokens``, ``base_score`` (unigram),
@@ -68,11 +68,15 @@ def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 2_000_000, held
 
         def block(number: int) -> pd.DataFrame:
             flat = np.concatenate(words)
-            distinct, places = np.unique(flat, return_inverse=True)
+            distinct, places, uses = np.unique(flat, return_inverse=True, return_counts=True)
+            order = np.argsort(-uses)  # frequent words get small numbers, which pack well
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            distinct, places = distinct[order], rank[places]
             training = np.repeat([not held_out(i) for i in ids], lengths)
             counts = np.bincount(places[training], minlength=len(distinct))
-            packed = pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)
-            return pd.DataFrame({"block": [f"{part}/{number}"], "ids": [ids], "scores": [scores], "sizes": [sizes], "lengths": [lengths],
+            packed = pa.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+            return pd.DataFrame({"block": [(int(part) << 32) + number], "ids": [ids], "scores": [scores], "sizes": [sizes], "lengths": [lengths],
                                  "words": [distinct.view(np.int64)], "counts": [counts], "places": [packed]})
 
         number = 0
@@ -94,27 +98,28 @@ def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 2_000_000, held
             yield block(number)
 
     blocks = stored(rows.withColumn("part", F.spark_partition_id()).mapInPandas(
-        measure, "block string, ids array<string>, scores array<double>, sizes array<long>, lengths array<long>, words array<long>, counts array<long>, places binary"), "blocks")
-    word = Window.partitionBy("x.words")
-    totals = blocks.select("block", F.explode(F.arrays_zip("words", "counts")).alias("x")).select(
-        "block", "x.words", F.sum("x.counts").over(word).alias("total"), (F.min("block").over(word) == F.col("block")).alias("first"))
-    totals = totals.groupBy("block").agg(F.collect_list(F.struct("words", "total")).alias("totals"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("new"))
+        measure, "block long, ids array<string>, scores array<double>, sizes array<long>, lengths array<long>, words array<long>, counts array<int>, places binary"), "blocks")
+    word = Window.partitionBy("word")
+    totals = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "x")).select(
+        "block", "place", F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
+    totals = totals.select("block", "place", F.sum("n").over(word).alias("total"), (F.min("block").over(word) == F.col("block")).alias("first"))
+    totals = totals.groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("totals"), F.count_if(F.col("first") & (F.col("total") > 0)).alias("new"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples(index=False):
-                order = np.argsort(b.words)
-                total = np.zeros(len(order), np.int64)
-                total[order] = b.total[np.argsort(b.found)]
-                n = total[np.frombuffer(pa.decompress(b.places, 4 * int(b.lengths.sum()), "zstd", asbytes=True), np.int32)]
+                total, tokens = np.empty(len(b.place), np.int64), int(b.lengths.sum())
+                total[b.place] = b.total
+                planes = np.frombuffer(pa.decompress(b.places, 4 * tokens, "zstd", asbytes=True), np.uint8).reshape(4, tokens)
+                n = total[np.ascontiguousarray(planes.T).view(np.int32).ravel()]
                 at = np.cumsum(b.lengths) - b.lengths
                 out = pd.DataFrame({"id": b.ids, "score": b.scores, "size": b.sizes, "n_tokens": b.lengths, "n_known": np.add.reduceat((n > 0).astype(np.int64), at),
                                     "logs": np.add.reduceat(np.log10(n + 1.0), at), "held_out": [held_out(i) for i in b.ids]})
                 out["new"] = [b.new] + [0] * (len(out) - 1)
                 yield out
 
-    joined = blocks.join(totals, "block").select("ids", "scores", "sizes", "lengths", "words", "places", "new",
-                                                 F.col("totals.words").alias("found"), F.col("totals.total").alias("total"))
+    joined = blocks.join(totals, "block").select("ids", "scores", "sizes", "lengths", "places", "new",
+                                                 F.col("totals.place").alias("place"), F.col("totals.total").alias("total"))
     scored = stored(joined.mapInPandas(
         compare, "id string, score double, size long, n_tokens long, n_known long, logs double, held_out boolean, new long"), "scores")
     trained, distinct = scored.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new")).first()
