@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.storage import stored
 
+#: Letters, perhaps with a mark behind them.
+PLAIN = re.compile(r"([A-Za-z]+)([.,!]*)")
 #: Partitions whose open windows are packed together in one task.
 MERGED = 64
 
@@ -34,7 +38,7 @@ MERGED = 64
 class WordTokens(dict):
     """Packed tokens of words; white space separates words and has no tokens."""
 
-    def __init__(self, path: str, entries: int = 600_000):
+    def __init__(self, path: str, entries: int = 1_500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -48,11 +52,22 @@ class WordTokens(dict):
             split = [t.replace("\n", " ").split(" ") for t in texts[at:at + 256]]
             if len(self) > self.entries:
                 self.clear()
-            new = [w for w in set().union(*split) if w not in self]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-            for words in split:
-                yield b"".join([self[w] for w in words])
+            found = [[*map(self.get, words)] for words in split]
+            new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+            if new:
+                self.learn(new)
+            for words, ids in zip(split, found):
+                yield b"".join([self[w] for w in words] if None in ids else ids)
+
+    def learn(self, words: set[str]) -> None:
+        """Plain letters are looked up in lower case and apart from the mark behind
+        them, since the vocabulary knows no upper case and splits them there."""
+        parts = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in words}
+        new = [*{p for part in parts.values() for p in part if p not in self}]
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[part] = array("I", found.ids).tobytes()
+        for word, part in parts.items():
+            self[word] = b"".join([self[p] for p in part])
 
 
 @functools.lru_cache(maxsize=1)
