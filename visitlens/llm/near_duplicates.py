@@ -198,7 +198,7 @@ def _sets(k: int, filled: np.ndarray):
             bit = batch["bit"].to_numpy()
             batch = batch[((filled[bit >> 3] >> (bit & 7)) & 1).astype(bool) & batch["id"].notna().to_numpy()]
             found = [s.view(np.int64) for s in distinct_shingles(batch["text"].tolist(), k)]
-            yield pd.DataFrame({"one": batch["id"].tolist(), "shingles": found})
+            yield pd.DataFrame({"one": batch["id"].astype(object), "shingles": pd.Series(found, batch.index, object)})
 
     return run
 
