@@ -46,3 +46,12 @@ def test_keyword_normalisation_law():
     assert normalize_keyword_text("  Water   BOTTLE ") == normalize_keyword_text("water bottle") == "water bottle"
     assert normalize_keyword_text("ｗａｔｅｒ　bottle") == "water bottle"
     assert normalize_keyword_text("   ") == ""
+
+
+def test_dates_and_integers_keep_or_lose_the_whole_value(spark):
+    from visitlens.functions.calendar import parse_compact_date
+    from visitlens.functions.json_cells import integer_text
+    dates = spark.createDataFrame([("20250801",), ("202508011",), ("250801",), ("20250231",)], "d string").select(parse_compact_date("d").alias("d")).collect()
+    assert [str(r.d) for r in dates] == ["2025-08-01", "None", "None", "None"]
+    numbers = spark.createDataFrame([("1000000000000000000",), ("000000000000000000005",), ("99999999999999999999",)], "n string")
+    assert [r.n for r in numbers.select(integer_text(numbers.n).alias("n")).collect()] == [10**18, 5, None]

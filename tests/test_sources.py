@@ -25,3 +25,20 @@ def test_export_csv_with_preamble(spark, tmp_path):
     out = read_export_csv(spark, str(path)).orderBy("client_id").collect()
     assert [r["client_id"] for r in out] == ["11.1704067211", "12.99"]
     assert out[0]["revenue"] == "$1,200.50" and out[0]["sessions"] == "3"
+
+
+def test_visit_csv_is_read_by_header_in_any_order(spark, tmp_path):
+    from visitlens.sources.tables import read_sessions_csv
+    (tmp_path / "visits.csv").write_text('channelGrouping,visitId,fullVisitorId\nDirect,7,"007"\n')  # made up for the test
+    row = read_sessions_csv(spark, str(tmp_path / "visits.csv")).first()
+    assert (row.fullVisitorId, row.visitId, row.channelGrouping, row.device) == ("007", 7, "Direct", None)
+
+
+def test_changed_files_have_another_signature(spark, tmp_path):
+    from visitlens.runtime import file_signature
+    path = tmp_path / "table" / "part"
+    path.parent.mkdir()
+    path.write_text("a")
+    before = file_signature(spark, f"file://{path.parent}")
+    path.write_text("ab")
+    assert len(before) == 1 and file_signature(spark, f"file://{path.parent}") != before

@@ -10,9 +10,11 @@ from pyspark.sql import Column, functions as F
 
 
 def parse_compact_date(c: Column | str) -> Column:
-    """``20250131`` (int or text) as a date; an invalid day gives NULL for that row only."""
+    """``20250131`` (int or text) as a date; anything but eight digits that
+    name a day gives NULL for that row only."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), "yyyyMMdd")
+    text = c.cast("string")
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def epoch_to_timestamp(c: Column | str) -> Column:

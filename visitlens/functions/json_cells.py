@@ -8,7 +8,7 @@ from visitlens.schemas import (
     BOOLEAN_LEAVES, CORRUPT, INTEGER_LEAVES, JSON_COLUMNS, cell_schema, leaf_paths,
 )
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parse_cell(cell: str) -> Column:
@@ -44,8 +44,9 @@ def first_bad_cell() -> Column:
 
 
 def integer_text(c: Column) -> Column:
-    """A whole number written as text (quoted or bare in the JSON); anything else is NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    """A whole number written as text (quoted or bare in the JSON); anything else,
+    or beyond 64 bits, is NULL."""
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
 
 
 def boolean_text(c: Column) -> Column:

@@ -29,10 +29,11 @@ def undo_log(c: Column | str) -> Column:
 
 
 def pageviews_per_hit(pageviews: Column | str, hits: Column | str) -> Column:
-    """Page views per hit with absent page views as 0; 0 when hits is 0 or absent."""
+    """Page views per hit with absent page views as 0; 0 when hits is 0,
+    NULL when hits is absent."""
     pv = F.coalesce(_col(pageviews), F.lit(0)).cast("double")
     h = _col(hits).cast("double")
-    return F.when(h.isNull() | (h == 0), F.lit(0.0)).otherwise(pv / h)
+    return F.when(h == 0, F.lit(0.0)).otherwise(pv / h)
 
 
 def is_high_hits(hits: Column | str, pageviews: Column | str, threshold: int = 5) -> Column:
@@ -51,7 +52,7 @@ def visit_id_from_client_id(c: Column | str) -> Column:
 def count_text(c: Column | str) -> Column:
     """'1,024' as 1024; unparsable text is NULL."""
     t = F.regexp_replace(F.trim(_col(c)), ",", "")
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def percent_text(c: Column | str) -> Column:
@@ -70,9 +71,10 @@ def duration_text(c: Column | str) -> Column:
     """'HH:MM:SS' as seconds; anything else is NULL."""
     t = F.trim(_col(c))
     parts = F.split(t, ":")
-    ok = t.rlike(r"^[0-9]{1,9}:[0-5]?[0-9]:[0-5]?[0-9]$")
+    ok = t.rlike(r"^[0-9]+:[0-5]?[0-9]:[0-5]?[0-9]$")
     seconds = (
-        F.get(parts, 0).cast("bigint") * 3600 + F.get(parts, 1).cast("bigint") * 60 + F.get(parts, 2).cast("bigint")
+        F.try_add(F.try_multiply(F.get(parts, 0).try_cast("bigint"), F.lit(3600)),
+                  F.get(parts, 1).try_cast("bigint") * 60 + F.get(parts, 2).try_cast("bigint"))
     )
     return F.when(ok, seconds)
 

@@ -26,9 +26,9 @@ def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Exact DuckDB counterparts, for checking the approximations within their bounds.
-EXACT_DAILY_VISITORS_SQL = TRAIN + """SELECT try_strptime(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d')::DATE AS date,
+EXACT_DAILY_VISITORS_SQL = TRAIN + """SELECT try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date,
   CAST(count(DISTINCT fullVisitorId) AS BIGINT) AS visitors, CAST(count(*) AS BIGINT) AS sessions
-FROM s WHERE try_strptime(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d') IS NOT NULL GROUP BY 1"""
+FROM s WHERE try_strptime(CAST(date AS VARCHAR), '%Y%m%d') IS NOT NULL GROUP BY 1"""
 
 EXACT_NETWORK_DOMAIN_COUNTS_SQL = TRAIN + """SELECT geoNetwork_networkDomain AS networkDomain, CAST(count(*) AS BIGINT) AS sessions,
   count(*) / sum(count(*)) OVER () AS share FROM s WHERE geoNetwork_networkDomain IS NOT NULL GROUP BY 1"""

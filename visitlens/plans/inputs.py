@@ -13,41 +13,26 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitlens.operators.sessions import valid_sessions, with_split
-from visitlens.runtime import path_exists, shared_root, write_once
+from visitlens.runtime import file_signature, path_exists, shared_root, write_once
 from visitlens.schemas import FLAT_COLUMNS
 from visitlens.sources.tables import SPLITS, read_sessions, table_path
 
 #: Bumped when the flat sessions change meaning, so older stored tables are not read.
-FLAT_VERSION = 1
-
-
-def input_signature(data_dir: str, names: list[str]) -> list:
-    """(file, size, mtime) of every file of the named tables; paths alone off the local file system."""
-    out = []
-    for name in names:
-        path = table_path(data_dir, name)
-        local = path.removeprefix("file:")
-        if "://" in path and not path.startswith("file:"):
-            out.append(path)
-        elif os.path.isfile(local):
-            out.append([(os.path.abspath(local), os.path.getsize(local), int(os.path.getmtime(local)))])
-        else:
-            out.append(sorted(
-                (os.path.abspath(os.path.join(root, f)), os.path.getsize(os.path.join(root, f)),
-                 int(os.path.getmtime(os.path.join(root, f))))
-                for root, _, files in os.walk(local) for f in files
-            ))
-    return out
+FLAT_VERSION = 2
+
+
+def input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> list:
+    """Path and files of the named tables; a changed input has another signature."""
+    return [[path, file_signature(spark, path)] for path in (table_path(data_dir, name) for name in names)]
 
 
 def flat_sessions_table(spark: SparkSession, data_dir: str) -> str:
     """Path of the stored flat sessions of ``data_dir``, writing it first if needed."""
-    key = json.dumps([FLAT_VERSION, input_signature(data_dir, [f"sessions_{s}" for s in SPLITS])], default=str)
+    key = json.dumps([FLAT_VERSION, input_signature(spark, data_dir, [f"sessions_{s}" for s in SPLITS])], default=str)
     final = f"{shared_root(spark)}/visitlens-flat/{hashlib.sha256(key.encode()).hexdigest()[:20]}"
     if path_exists(spark, f"{final}/_SUCCESS"):
         return final

@@ -60,7 +60,7 @@ def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("date", "channelGrouping", "sessions", "purchase_sessions")
 
 
-_DAY = "try_strptime(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d')::DATE"
+_DAY = "try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE"
 STREAM_INGEST_SESSIONS_SQL = TRAIN + "SELECT " + ", ".join(INGEST_COLUMNS) + " FROM s"
 STREAM_DAILY_REVENUE_SQL = TRAIN + f"""SELECT {_DAY} AS date, CAST(sum(coalesce(totals_transactionRevenue, 0)) AS BIGINT) AS revenue,
   CAST(sum(coalesce(totals_pageviews, 0)) AS BIGINT) AS pageviews, CAST(count(*) AS BIGINT) AS sessions

@@ -92,6 +92,19 @@ def hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_signature(spark: SparkSession, path: str) -> list:
+    """(file, size, modification time) of every file below a path, on any file
+    system that the session can read; empty if there is none."""
+    p, fs = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    files, out = fs.listFiles(p, True), []
+    while files.hasNext():
+        file = files.next()
+        out.append([file.getPath().toString(), file.getLen(), file.getModificationTime()])
+    return sorted(out)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))

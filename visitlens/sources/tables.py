@@ -44,17 +44,19 @@ def read_export(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV of visit rows whose JSON cells are quoted with doubled quotes.
 
-    The explicit schema keeps the visitor id as text (no leading zeros lost);
-    ``escape='"'`` keeps the doubled quotes of the JSON cells intact.
+    Columns are found by their header, in any order, and read as text before they
+    are cast, so the visitor id keeps its leading zeros; ``escape='"'`` keeps the
+    doubled quotes of the JSON cells intact.  A column without header is NULL.
     """
-    return (
-        spark.read.schema(SESSIONS_RAW)
-        .option("header", True)
+    text = (
+        spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    found = set(text.columns)
+    return text.select(*[(F.col(f.name) if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SESSIONS_RAW])
 
 
 def read_export_csv(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
