@@ -36,12 +36,12 @@ from visitlens.llm.storage import stored
 from visitlens.llm.word_hashes import chunks, mix, shingles
 
 #: Frequent shingles remembered for the order; others count as rare.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 #: Bits of the filter that names the texts with a neighbour.
 FILTER_BITS = 1 << 24
 #: First shingles that similar sets share at least, if they have as many; texts
 #: of a shingle that are paired.
-SHARED, FEW = 4, 8
+SHARED, FEW = 4, 24
 #: Texts of a region in one task, and of a cell whose texts are all compared.
 BLOCK, CELL = 3000, 200
 
@@ -157,13 +157,13 @@ def _repeated(k: int):
 
         def counted() -> pd.DataFrame:
             found, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, int))
-            return pd.DataFrame({"shingle": found[n > 2].view(np.int64), "n": n[n > 2]})
+            return pd.DataFrame({"shingle": found[n > 1].view(np.int64), "n": n[n > 1]})
 
         for batch in batches:
             for one in distinct_shingles(batch["text"].tolist(), k):
                 held.append(one)
                 size += len(one)
-                if size > 4_000_000:
+                if size > 8_000_000:
                     yield counted()
                     held, size = [], 0
         yield counted()
