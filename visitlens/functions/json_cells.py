@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 from visitlens.schemas import (
-    BOOLEAN_LEAVES, CORRUPT, INTEGER_LEAVES, JSON_COLUMNS, cell_schema, leaf_paths,
+    ADWORDS_LEAVES, BOOLEAN_LEAVES, INTEGER_LEAVES, JSON_COLUMNS, cell_schema, leaf_paths,
 )
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_cell(cell: str) -> Column:
-    """The parsed struct of one JSON cell; its corrupt-record field is set when the
-    text is not a JSON object (cut off, an array, a bare value)."""
-    return F.from_json(F.col(cell), cell_schema(cell), _PARSE_OPTIONS)
+    """The parsed struct of one JSON cell, NULL when the text is not exactly one JSON
+    object (cut off, an array, a bare value, text behind the object).
+
+    The cell is parsed as the only element of an array, which leaves no text out."""
+    inside = F.from_json(F.concat(F.lit("["), F.col(cell), F.lit("]")), T.ArrayType(cell_schema(cell)), _PARSE_OPTIONS)
+    parsed = F.flatten(F.filter(F.array(inside), lambda objects: F.size(objects) == 1))
+    if cell == "trafficSource":
+        clicks = T.StructType([T.StructField(n, T.StringType()) for n in ADWORDS_LEAVES])
+        parsed = F.transform(parsed, lambda p: F.when(p.isNotNull(), p.withField(
+            "adwordsClickInfo", F.from_json(p["adwordsClickInfo"], clicks, _PARSE_OPTIONS))))
+    return F.get(parsed, F.lit(0))
 
 
 def parsed_name(cell: str) -> str:
@@ -23,8 +31,7 @@ def parsed_name(cell: str) -> str:
 
 def cell_ok(cell: str) -> Column:
     """True when the parsed cell is a JSON object."""
-    p = F.col(parsed_name(cell))
-    return p.isNotNull() & p.getField(CORRUPT).isNull()
+    return F.col(parsed_name(cell)).isNotNull()
 
 
 def all_cells_ok() -> Column:

@@ -44,46 +44,17 @@ def approx_revenue_quantiles(sessions: DataFrame, qs: list[float] = DECILES, acc
     )
 
 
-def _misra_gries(capacity: int):
-    """Partition summary: at most ``capacity`` (value, count) pairs whose counts
-    undercount the true ones by at most (rows of the partition) / (capacity + 1),
-    plus one row with a NULL value carrying the partition's row count."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counters = counters.add(batch["value"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        values = [str(v) for v in counters.index] + [None]
-        yield pd.DataFrame({"value": values, "count": list(counters.values.astype("int64")) + [rows]})
-
-    return summarise
-
-
 def heavy_hitters(values: DataFrame, min_share: float = 0.01, error_share: float = 0.001) -> DataFrame:
     """Values whose share of the rows is at least ``min_share``, found in one pass.
 
-    Each partition keeps a Misra-Gries summary of 1/error_share counters, so the
-    state per task is bounded however skewed the data.  Adding the summaries per
-    value gives counts that undercount by at most error_share of all rows.  Every
-    value with share >= min_share is returned and none with share below
-    min_share - error_share.  ``values`` has one string column ``value``.
+    The sketch tracks so many values that its counts are at most ``error_share`` of
+    all rows too high: every value with the share is returned, and none with a share
+    below ``min_share - error_share``.  ``values`` has one string column ``value``.
     """
-    capacity = int(round(1 / error_share))
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
-    merged = materialize(
-        values.mapInPandas(_misra_gries(capacity), schema).groupBy("value").agg(F.sum("count").alias("count"))
-    )
-    total = merged.where(F.col("value").isNull()).first()
-    total_rows = int(total["count"]) if total and total["count"] is not None else 0
-    threshold = (min_share - error_share) * total_rows
-    return merged.where(F.col("value").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
-        "value", F.col("count").alias("approx_count")
-    )
+    most, tracked = int(1 / (min_share - error_share)) + 1, int(4 / error_share)
+    found = values.agg(F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count("value").alias("rows"))
+    return found.select("rows", F.inline("top")).where(F.col("count") >= min_share * F.col("rows")).select(
+        F.col("item").alias("value"), F.col("count").alias("approx_count"))
 
 
 def top_network_domains(sessions: DataFrame, min_share: float = 0.01, error_share: float = 0.001) -> DataFrame:

@@ -5,8 +5,8 @@ order, over train and test together, so one value has one code in both
 splits.  Values are written as text first: booleans 'True'/'False', integers
 in decimal, NULL as 'nan'.  The dictionary is a table, never a driver-side
 list: codes come from a distributed ordered index, and encoding joins each
-column to its part of the table, broadcasting only parts whose measured size
-is under a bound.
+column to its part of the table, broadcasting the smallest parts as long as
+their measured bytes together stay under a bound.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ DICTIONARY_COLUMNS = [
     "trafficSource_adwordsClickInfo_isVideoAd", "visitId",
 ]
 
-#: Dictionary parts up to this many entries are broadcast to the encoding join.
-BROADCAST_ENTRIES = 1_000_000
+#: Bytes of all dictionary parts that are broadcast to one encoding, with 64 for each entry.
+BROADCAST_BYTES = 200_000_000
 
 
 def label_text(c: Column, dtype: T.DataType) -> Column:
@@ -60,14 +60,23 @@ def build_dictionary(frames: list[DataFrame], columns: list[str]) -> DataFrame:
 
 def encode(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
     """Replaces each named column by its dictionary code (NULL for a value the
-    dictionary lacks); other columns pass unchanged."""
-    sizes = {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dictionary lacks); other columns pass unchanged.
+
+    Absent values, often most of a column, take their code without the join; in a
+    shuffle join they are spread over all tasks."""
+    parts = {r["column_name"]: r for r in dictionary.groupBy("column_name").agg(
+        F.sum(F.octet_length("value") + 64).alias("bytes"), F.max(F.when(F.col("value") == "nan", F.col("code"))).alias("absent")).collect()}
     types = {f.name: f.dataType for f in df.schema.fields}
-    out = df
-    for c in columns:
+    out, room = df, BROADCAST_BYTES
+    for c in sorted(columns, key=lambda c: parts[c]["bytes"] if c in parts else 0):
         part = dictionary.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
-        if sizes.get(c, 0) <= BROADCAST_ENTRIES:
-            part = F.broadcast(part)
-        out = out.withColumn(f"_v_{c}", label_text(F.col(c), types[c])).join(part, f"_v_{c}", "left")
-        out = out.withColumn(c, F.col(f"_c_{c}")).drop(f"_v_{c}", f"_c_{c}")
+        size, absent = (parts[c]["bytes"], parts[c]["absent"]) if c in parts else (0, None)
+        no_match = F.lit(None).cast("string")
+        if size <= room:
+            part, room = F.broadcast(part), room - size
+        else:
+            no_match = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
+        key = F.when(F.col(c).isNull(), no_match).otherwise(label_text(F.col(c), types[c]))
+        out = out.withColumn(f"_v_{c}", key).join(part, f"_v_{c}", "left")
+        out = out.withColumn(c, F.when(F.col(c).isNull(), F.lit(absent).cast("int")).otherwise(F.col(f"_c_{c}"))).drop(f"_v_{c}", f"_c_{c}")
     return out.select(*df.columns)

@@ -56,8 +56,8 @@ def session_visit_key(sessions: DataFrame) -> DataFrame:
 
 #: Export rows per visit id above which the key is spread over salt buckets.
 HOT_KEY_ROWS = 100_000
-#: Most hot keys whose table is broadcast; past it the plain join (with adaptive skew handling) is used.
-MAX_HOT_KEYS = 100_000
+#: Most hot keys whose table is broadcast; a larger table is joined by a shuffle.
+BROADCAST_HOT_KEYS = 100_000
 
 
 def enrich(sessions: DataFrame, export: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -81,10 +81,10 @@ def enrich(sessions: DataFrame, export: DataFrame, hot_key_rows: int = HOT_KEY_R
     hot = ex.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows)
     hot = hot.select(*keys, F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_buckets"))
     n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+    if n_hot == 0:
         joined = left.join(ex, keys, "left")
     else:
-        hot = F.broadcast(hot)
+        hot = F.broadcast(hot) if n_hot <= BROADCAST_HOT_KEYS else hot
         cold = left.join(hot, keys, "left_anti").join(ex.join(hot, keys, "left_anti"), keys, "left")
         # Any assignment of export rows to buckets gives the same join, so the
         # row position can pick the bucket (repeated rows still spread).

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from visitlens.runtime import materialize
 
 BROADCAST_TARGET_ROWS = 200_000
+#: Ranks that the quantile join handles together.
+RANK_STRETCH = 1_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
 
 
@@ -135,28 +137,28 @@ def exact_quantiles(counted: DataFrame, group: str, value: str, weight: str, qs:
 
     ``counted`` holds (group, value, weight) with weight the number of rows of
     that value.  Ranks come from a distributed prefix sum, so no group is ever
-    gathered into one task.  Returns (group, q, quantile).
+    gathered into one task.  Returns (group, q, quantile, rows), with the rows of the group.
     """
+    stretch = lambda rank: F.floor(rank / RANK_STRETCH).cast("long")
     cum = ordered_prefix_sum(counted, [F.col(group).asc_nulls_first(), F.col(value).asc()], weight, "_before",
                              num_partitions)
     starts = cum.groupBy(group).agg(F.min("_before").alias("_start"), F.sum(weight).alias("_n"))
     q_values = F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
     targets = starts.select(group, "_start", "_n", q_values).withColumn("_h", F.col("q") * (F.col("_n") - 1))
     targets = targets.select(
-        F.col(group).alias("_g"), "q", "_h", F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_r"), "_start"
-    ).select("_g", "q", "_h", "_r", (F.col("_start") + F.col("_r")).alias("_abs")).distinct()
-    targets = materialize(targets)
-    # One target row per (group, quantile, neighbouring rank).  Broadcasting it keeps a large
-    # group from landing in one join task; past the bound, skew handling of the join takes over.
-    if targets.count() <= BROADCAST_TARGET_ROWS:
-        targets = F.broadcast(targets)
-    hit = cum.join(
-        targets,
-        [F.col(group).eqNullSafe(F.col("_g")), F.col("_abs") >= F.col("_before"),
-         F.col("_abs") < F.col("_before") + F.col(weight)],
-    ).select(F.col("_g").alias(group), "q", "_h", "_r", F.col(value).cast("double").alias("_v"))
+        F.col(group).alias("_g"), "q", "_h", F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_r"), "_start", "_n"
+    ).select("_g", "q", "_h", "_r", "_n", (F.col("_start") + F.col("_r")).alias("_abs")).distinct()
+    targets = materialize(targets.withColumn("_at", stretch(F.col("_abs"))))
+    # One target row per (group, quantile, neighbouring rank).  Values and targets meet by the
+    # stretch of ranks they are in, so no group lands in one task; a small table is broadcast.
+    small = targets.count() <= BROADCAST_TARGET_ROWS
+    covered = F.explode(F.sequence(stretch(F.col("_before")), stretch(F.col("_before") + F.col(weight) - 1)))
+    hit = cum.where(F.col(weight) > 0).withColumn("_stretch", covered).join(
+        F.broadcast(targets) if small else targets,
+        [F.col("_stretch") == F.col("_at"), F.col("_abs") >= F.col("_before"), F.col("_abs") < F.col("_before") + F.col(weight)],
+    ).select(F.col("_g").alias(group), "q", "_h", "_r", "_n", F.col(value).cast("double").alias("_v"))
     return hit.groupBy(group, "q").agg(
-        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi"), F.first("_h").alias("_h")
+        F.min_by("_v", "_r").alias("_lo"), F.max_by("_v", "_r").alias("_hi"), F.first("_h").alias("_h"), F.first("_n").alias("rows")
     ).select(
-        group, "q", (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("quantile")
+        group, "q", (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("quantile"), "rows"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from visitlens.functions.calendar import month_start, parse_compact_date, utc_hour, weekday0
 from visitlens.functions.measures import log_revenue, rate, revenue_or_zero
+from visitlens.operators.ordering import exact_quantiles
 from visitlens.operators.ranking import top_k, top_k_per_group
 
 REV = "totals_transactionRevenue"
@@ -141,20 +142,19 @@ def value_counts(sessions: DataFrame, columns: list[str] = CATEGORY_COLUMNS, top
     """The ``top`` most frequent values of each column (all values for the
     ``unlimited`` ones), ties by value; rank from 1 per column."""
     freq = value_frequencies(sessions, columns)
-    ranked = top_k_per_group(freq, ["column_name"], [F.col("sessions").desc(), F.col("value").asc()], None)
-    keep = (F.col("rank") <= top) | F.col("column_name").isin(list(unlimited))
-    return ranked.where(keep).select("column_name", "value", "sessions", "rank")
+    order, whole = [F.col("sessions").desc(), F.col("value").asc()], F.col("column_name").isin(list(unlimited))
+    first = top_k_per_group(freq.where(~whole), ["column_name"], order, top)  # limited per group before the shuffle
+    ranked = first.unionByName(top_k_per_group(freq.where(whole), ["column_name"], order, None))
+    return ranked.select("column_name", "value", "sessions", "rank")
 
 
 def category_shares(sessions: DataFrame, columns: list[str] = CATEGORY_COLUMNS, top: int = 5) -> DataFrame:
     """Each value's percentage of the sessions where its column is not NULL; top
     ``top`` per column, ties by value."""
-    from pyspark.sql import Window
-
     freq = value_frequencies(sessions, columns)
-    total = F.sum("sessions").over(Window.partitionBy("column_name"))
-    shares = freq.withColumn("share_pct", F.lit(100.0) * F.col("sessions") / total)
-    ranked = top_k_per_group(shares, ["column_name"], [F.col("sessions").desc(), F.col("value").asc()], top)
+    totals = freq.groupBy("column_name").agg(F.sum("sessions").alias("total"))  # one row per column
+    ranked = top_k_per_group(freq, ["column_name"], [F.col("sessions").desc(), F.col("value").asc()], top)
+    ranked = ranked.join(F.broadcast(totals), "column_name").withColumn("share_pct", F.lit(100.0) * F.col("sessions") / F.col("total"))
     return ranked.select("column_name", "value", "sessions", "share_pct", "rank")
 
 
@@ -202,18 +202,15 @@ def top_referral_paths(sessions: DataFrame, k: int = 20) -> DataFrame:
 def country_revenue_quantiles(sessions: DataFrame) -> DataFrame:
     """Exact interpolated quartiles of purchase amounts (revenue > 0) per country.
 
-    Amounts are first reduced to (country, amount, count), so the percentile
-    state holds distinct amounts, not purchases.
+    Amounts are first reduced to (country, amount, count) and then ranked over all
+    tasks, so no country has to fit in one.
     """
     buys = sessions.where(F.col(REV) > 0)
     counted = buys.groupBy(F.col("geoNetwork_country"), F.col(REV).alias("amount")).agg(F.count(F.lit(1)).alias("n"))
-    out = counted.groupBy("geoNetwork_country").agg(
-        F.sum("n").alias("purchases"), F.percentile(F.col("amount"), [0.25, 0.5, 0.75], F.col("n")).alias("q")
-    )
-    return out.select(
-        "geoNetwork_country", "purchases",
-        F.get("q", 0).alias("p25"), F.get("q", 1).alias("p50"), F.get("q", 2).alias("p75"),
-    )
+    found = exact_quantiles(counted, "geoNetwork_country", "amount", "n", [0.25, 0.5, 0.75])
+    at = lambda q: F.max(F.when(F.col("q") == q, F.col("quantile")))
+    return found.groupBy("geoNetwork_country").agg(
+        F.first("rows").alias("purchases"), at(0.25).alias("p25"), at(0.5).alias("p50"), at(0.75).alias("p75"))
 
 
 def revenue_vs_pageviews(sessions: DataFrame) -> DataFrame:

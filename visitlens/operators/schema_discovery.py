@@ -1,8 +1,8 @@
 """Finding every JSON leaf path of the visit cells, with its value type.
 
 Each cell is read as a map from key to variant, so a leaf keeps its JSON type
-(a quoted number stays a string).  Objects are opened level by level up to
-``max_depth``; every (path, type) pair is counted in one aggregation, so rare
+(a quoted number stays a string).  Objects are opened level by level for as long
+as any row has one left, within the row, so one scan counts all cells; every (path, type) pair is counted in one aggregation, so rare
 keys are found however few rows hold them.
 """
 
@@ -26,34 +26,37 @@ def _type_name(v: Column) -> Column:
     )
 
 
-def leaf_observations(rows: DataFrame, cells: list[str] = JSON_COLUMNS, max_depth: int = 4) -> DataFrame:
+def _is_object(leaf: Column) -> Column:
+    return F.schema_of_variant(leaf["v"]).startswith("OBJECT")
+
+
+def _members(prefix: Column, members: Column) -> Column:
+    """(path, v) of each entry of a map from key to variant."""
+    return F.transform(F.map_entries(members), lambda m: F.struct(F.concat(prefix, F.lit("_"), m["key"]).alias("path"), m["value"].alias("v")))
+
+
+def _opened(leaf: Column) -> Column:
+    """The members of an object, or the leaf itself."""
+    return F.when(_is_object(leaf), _members(leaf["path"], F.variant_get(leaf["v"], "$", _KV))).otherwise(F.array(leaf))
+
+
+def leaf_observations(rows: DataFrame, cells: list[str] = JSON_COLUMNS) -> DataFrame:
     """(split, path, value_type) for every non-null leaf of every row.
 
     ``rows`` needs a ``split`` column and the JSON text cells.
     """
-    level = None
-    for cell in cells:
-        part = rows.select("split", F.explode(F.from_json(F.col(cell), _KV)).alias("k", "v")).select(
-            "split", F.concat(F.lit(f"{cell}_"), F.col("k")).alias("path"), "v"
-        )
-        level = part if level is None else level.unionByName(part)
-    leaves = None
-    for _ in range(max_depth):
-        is_object = F.schema_of_variant(F.col("v")).startswith("OBJECT")
-        done = level.where(~is_object & ~F.is_variant_null(F.col("v"))).select(
-            "split", "path", _type_name(F.col("v")).alias("value_type")
-        )
-        leaves = done if leaves is None else leaves.unionByName(done)
-        level = level.where(is_object).select(
-            "split", "path", F.explode(F.variant_get(F.col("v"), "$", _KV)).alias("k", "v")
-        ).select("split", F.concat(F.col("path"), F.lit("_"), F.col("k")).alias("path"), "v")
-    return leaves
-
-
-def discover_json_schema(rows: DataFrame, cells: list[str] = JSON_COLUMNS, max_depth: int = 4) -> DataFrame:
+    top = F.array_compact(F.array(*[_members(F.lit(cell), F.from_json(F.col(cell), _KV)) for cell in cells]))
+    level = rows.select("split", F.flatten(top).alias("leaves"))
+    while not level.where(F.exists("leaves", _is_object)).isEmpty():
+        level = level.select("split", F.flatten(F.transform("leaves", _opened)).alias("leaves"))
+    leaves = level.select("split", F.inline("leaves")).where(~F.is_variant_null("v"))
+    return leaves.select("split", "path", _type_name(F.col("v")).alias("value_type"))
+
+
+def discover_json_schema(rows: DataFrame, cells: list[str] = JSON_COLUMNS) -> DataFrame:
     """One row per (split, path): its value type ('mixed' when rows disagree) and
     how many rows hold a non-null value there."""
-    obs = leaf_observations(rows, cells, max_depth)
+    obs = leaf_observations(rows, cells)
     per_type = obs.groupBy("split", "path", "value_type").agg(F.count(F.lit(1)).alias("n"))
     return per_type.groupBy("split", "path").agg(
         F.when(F.count(F.lit(1)) > 1, F.lit("mixed")).otherwise(F.first("value_type")).alias("value_type"),

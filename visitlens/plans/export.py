@@ -8,6 +8,7 @@ from visitlens.operators import export as X
 from visitlens.operators.audits import repeated_rows, split_sessions as split_sessions_op
 from visitlens.plans.inputs import both_splits, sessions
 from visitlens.plans.sql_common import TRAIN, valid_sessions_cte
+from visitlens.runtime import written
 from visitlens.sources.tables import SPLITS, read_export, read_sessions
 
 
@@ -20,8 +21,9 @@ def typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both export tables as typed rows, with the derived visit id."""
-    return typed_exports(spark, data_dir)
+    """Writes both export tables as typed rows with the derived visit id, which is
+    NULL where the client id has none, and returns them."""
+    return written(typed_exports(spark, data_dir), "export")
 
 
 def export_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +31,9 @@ def export_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the sessions with their export measures and returns them."""
     out = X.enrich(both_splits(spark, data_dir), typed_exports(spark, data_dir))
-    return out.select("split", "fullVisitorId", "sessionId", "visitId", "date", *X.EXT_MEASURES, "matched")
+    return written(out.select("split", "fullVisitorId", "sessionId", "visitId", "date", *X.EXT_MEASURES, "matched"), "enriched-sessions")
 
 
 def export_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

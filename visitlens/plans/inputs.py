@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from visitlens.operators.sessions import valid_sessions, with_split
 from visitlens.runtime import file_signature, path_exists, shared_root, write_once
 from visitlens.schemas import FLAT_COLUMNS
-from visitlens.sources.tables import SPLITS, read_sessions, table_path
+from visitlens.sources.tables import SPLITS, csv_path, read_sessions, table_path
 
 #: Bumped when the flat sessions change meaning, so older stored tables are not read.
-FLAT_VERSION = 2
+FLAT_VERSION = 3
 
 
 def input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> list:
     """Path and files of the named tables; a changed input has another signature."""
-    return [[path, file_signature(spark, path)] for path in (table_path(data_dir, name) for name in names)]
+    return [[path, file_signature(spark, path)] for name in names for path in (table_path(data_dir, name), csv_path(data_dir, name))]
 
 
 def flat_sessions_table(spark: SparkSession, data_dir: str) -> str:

@@ -12,6 +12,7 @@ from visitlens.operators.ordering import assign_folds as assign_folds_op, permut
 from visitlens.operators.sessions import valid_sessions, with_split
 from visitlens.plans.inputs import both_splits, sessions
 from visitlens.plans.sql_common import TRAIN, valid_sessions_cte
+from visitlens.runtime import written
 from visitlens.schemas import JSON_COLUMNS, SCALAR_COLUMNS
 from visitlens.sources.tables import read_sessions
 
@@ -51,7 +52,9 @@ def encoded_sessions(spark: SparkSession, data_dir: str, dictionary: DataFrame |
 
 
 def encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoded_sessions(spark, data_dir).select(*ENCODED_COLUMNS)
+    """Writes the code table and both splits with codes; returns the latter."""
+    dictionary = written(label_dictionary(spark, data_dir), "dictionary")
+    return written(encoded_sessions(spark, data_dir, dictionary).select(*ENCODED_COLUMNS), "encoded-sessions")
 
 
 CLEAN_COLUMNS = [
@@ -67,8 +70,9 @@ CLEAN_COLUMNS = [
 
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the readable sessions of both splits and returns them."""
     cleaned = CL.clean_sessions(both_splits(spark, data_dir))
-    return cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns])
+    return written(cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns]), "clean-sessions")
 
 
 def train_rows_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a job's result as a Parquet table in a fresh folder and reads it back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the shared folder."""
     shared_dir(df.sparkSession)

@@ -45,7 +45,6 @@ EXPORT_RAW = T.StructType(
     ]
 )
 
-CORRUPT = "_corrupt_record"
 
 
 def _text_struct(names: list[str]) -> T.StructType:
@@ -63,7 +62,8 @@ ADWORDS_LEAVES = ["page", "slot", "gclId", "adNetworkType", "isVideoAd", "criter
 
 
 def cell_schema(cell: str) -> T.StructType:
-    """Parse schema of one JSON cell, with a corrupt-record column."""
+    """Parse schema of one JSON cell; the nested ad click stays text at first, as it
+    may be something else than an object."""
     if cell == "device":
         fields = _text_struct(DEVICE_LEAVES).fields
     elif cell == "geoNetwork":
@@ -72,11 +72,11 @@ def cell_schema(cell: str) -> T.StructType:
         fields = _text_struct(TOTALS_LEAVES).fields
     elif cell == "trafficSource":
         fields = _text_struct(TRAFFIC_LEAVES).fields + [
-            T.StructField("adwordsClickInfo", _text_struct(ADWORDS_LEAVES))
+            T.StructField("adwordsClickInfo", S)
         ]
     else:
         raise ValueError(cell)
-    return T.StructType(list(fields) + [T.StructField(CORRUPT, S)])
+    return T.StructType(list(fields))
 
 
 # Typed leaves: everything else is text.

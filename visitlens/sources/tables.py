@@ -1,14 +1,15 @@
 """Reading the raw tables.
 
 Parquet tables are read with their explicit schema, so identifiers such as
-``fullVisitorId`` stay text and a file with extra columns still loads.  CSV
-readers cover the raw exports the tables come from.
+``fullVisitorId`` stay text and a file with extra columns still loads.  A folder
+may hold the raw CSV files (``sessions_train.csv`` and so on) instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from visitlens.runtime import path_exists
 from visitlens.schemas import EXPORT_RAW, SESSIONS_RAW
 
 SPLITS = ("train", "test")
@@ -18,6 +19,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
+def _from_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, csv_path(data_dir, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a table read as fewer splits than the cluster has task slots.
 
@@ -33,12 +42,23 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_sessions(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """Raw visit rows of one split, with the explicit raw schema."""
-    return spread(spark.read.schema(SESSIONS_RAW).parquet(table_path(data_dir, f"sessions_{split}")))
+    return spread(read_rows(spark, data_dir, split))
+
+
+def read_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """The same rows in the partitions of their files."""
+    name = f"sessions_{split}"
+    if _from_csv(spark, data_dir, name):
+        return read_sessions_csv(spark, csv_path(data_dir, name))
+    return spark.read.schema(SESSIONS_RAW).parquet(table_path(data_dir, name))
 
 
 def read_export(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """Raw export rows of one split, every measure as text."""
-    return spark.read.schema(EXPORT_RAW).parquet(table_path(data_dir, f"export_{split}"))
+    name = f"export_{split}"
+    if _from_csv(spark, data_dir, name):
+        return read_export_csv(spark, csv_path(data_dir, name))
+    return spark.read.schema(EXPORT_RAW).parquet(table_path(data_dir, name))
 
 
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,19 +79,28 @@ def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*[(F.col(f.name) if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SESSIONS_RAW])
 
 
+def _is_export_row(header_prefix: str) -> Column:
+    outside_quotes = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    fields = F.size(F.split(F.col("value"), outside_quotes))
+    return ~F.col("value").startswith(header_prefix) & (fields == len(EXPORT_RAW.fields))
+
+
+def export_csv_leftovers(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
+    """Lines of an export CSV (``value``) that are read as no row: the preamble, and
+    rows with a missing or extra field."""
+    header_or_blank = F.col("value").startswith(header_prefix) | (F.trim("value") == "")
+    return spark.read.text(path).where(~_is_export_row(header_prefix) & ~header_or_blank)
+
+
 def read_export_csv(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
     """An export CSV whose header follows a few preamble lines (some blank).
 
     The preamble is recognised by content rather than by a line count: a line is
     a data row when it holds exactly as many comma-separated fields (commas in
-    quotes excluded) as the export has columns and is not the header.  Fields
-    stay text and take the export's snake-case names.
+    quotes excluded) as the export has columns and is not the header; see
+    ``export_csv_leftovers`` for the others.  Fields stay text and take the
+    export's snake-case names.
     """
-    lines = spark.read.text(path)
-    outside_quotes = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    n_fields = len(EXPORT_RAW.fields)
-    data = lines.where(
-        ~F.col("value").startswith(header_prefix) & (F.size(F.split(F.col("value"), outside_quotes)) == n_fields)
-    )
+    data = spark.read.text(path).where(_is_export_row(header_prefix))
     ddl = ", ".join(f"{f.name} STRING" for f in EXPORT_RAW.fields)
     return data.select(F.from_csv(F.col("value"), ddl, {"escape": '"'}).alias("r")).select("r.*")
