@@ -128,33 +128,29 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, windows = _words(tokenizer_path), None
+        held: dict[int, list[list]] = {}  # pieces by window, until it is closed
         for batch in batches:
             if not len(batch):
                 continue
             part = int(batch["part"].iloc[0])
             windows = windows or OpenWindows(part << 32, size, open_windows, slack)
-            rows = []
             for key, ids in zip(batch["id"], tokens.of(batch["text"].fillna("").tolist())):
                 ids, start = ids + end, 0
                 total = len(ids) // 4
                 for window, offset, length in windows.place(total):
                     piece = ids[4 * start:4 * (start + length)]
-                    row = [key, start, length, zlib.crc32(piece), total, window, offset, part, False]
-                    rows.append(row + [np.frombuffer(piece, "<u4").astype("i4")] * with_ids)
+                    row = [key, start, length, zlib.crc32(piece), total, window, offset, part, True]
+                    held.setdefault(window, []).append(row + [np.frombuffer(piece, "<u4").astype("i4")] * with_ids)
                     start += length
-            yield pd.DataFrame(rows, columns=names)
-        if windows:  # a row that only tells which windows stayed open
-            left = [[None, 0, 0, 0, 0, w, n, part, True] + [None] * with_ids for w, n in windows.fill.items()]
-            yield pd.DataFrame(left, columns=names)
+            done = [w for w in held if w not in windows.fill]
+            yield pd.DataFrame([row for w in done for row in held.pop(w)], columns=names)
+        yield pd.DataFrame([row for rows in held.values() for row in rows], columns=names).assign(closed=False)
 
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("part"))
     pieces = stored(source.mapInPandas(run, schema), "pieces")
-    still_open = pieces.where("closed").select("sequence_id")
-    pieces = pieces.where("not closed")
-    done = pieces.join(still_open, "sequence_id", "left_anti")
-    left = pieces.join(still_open, "sequence_id", "left_semi").select(*names)
-    parts = (pieces.agg(F.max("part")).first()[0] or 0) + 1
-    out, level = done.select(*names), 1
+    left = pieces.where("not closed")
+    parts = (left.agg(F.max("part")).first()[0] or 0) + 1
+    out, level = pieces.where("closed"), 1
     while True:
         groups = -(-parts // MERGED)
         last = groups == 1
