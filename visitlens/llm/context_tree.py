@@ -6,6 +6,10 @@ Krichevsky-Trofimov estimate from its counts, and the estimates of all depths
 are mixed with the weights that context-tree weighting gives them on the
 training texts.  Contexts that training never had end their path early.
 
+One deeper context comes from the scored text itself: where its last ``OWN`` bytes
+were there before, the byte that followed then is expected again, by a
+Krichevsky-Trofimov estimate of how often that was right so far in this text.
+
 Spark counts the runs of ``depth + 1`` bytes in all training texts; the
 ``max_runs`` most frequent ones, which bound the model's size, make the tree.
 """
@@ -20,6 +24,8 @@ from visitlens.llm.word_hashes import LOWER, mix
 
 #: Ends each text, and stands before it; no UTF-8 text has this byte.
 END = 0xFF
+#: Bytes of the context that is looked up in the text itself.
+OWN = 12
 #: Prior weight of a context's own estimate against those of longer contexts.
 STAY = 0.5
 
@@ -114,15 +120,36 @@ class ContextTree:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """log10 of the probability of each text and its end."""
-        runs, starts = byte_runs(texts, self.depth)
+        long, starts = byte_runs(texts, 7)
+        runs = long & np.uint64((1 << 8 * (self.depth + 1)) - 1)
         slots = mix(runs) >> self.shift
         code = self.slot_code[slots].astype(float)
         rare = np.flatnonzero(self.slot_run[slots] != runs)
         found, back = np.unique(runs[rare], return_inverse=True)
         code[rare] = self._code(found)[back]
+        at, right, trust = repeats(long, starts)
+        code[at] = np.log10(trust * right + (1 - trust) * 10 ** code[at])
         return np.add.reduceat(code, starts)
 
 
+def repeats(runs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes whose context was in their text before: their places, whether the same
+    byte followed the last time, and the estimate of that from earlier places.
+    ``runs`` are of eight bytes."""
+    text = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(np.append(starts, len(runs))))
+    context = mix(mix(np.roll(runs, 1) ^ mix(np.roll(runs, OWN - 7))) + text)
+    place = np.uint64((1 << len(runs).bit_length()) - 1)
+    ordered = np.sort(context & ~place | np.arange(len(runs), dtype=np.uint64))
+    again = np.flatnonzero((ordered[1:] ^ ordered[:-1]) <= place)
+    last, at = ((ordered[again + i] & place).astype(np.int64) for i in (0, 1))
+    order = np.argsort(at)
+    last, at = last[order], at[order]
+    right = (runs[at] ^ runs[last]) & np.uint64(255) == 0
+    hits, first = np.concatenate(([0], np.cumsum(right))), np.searchsorted(at, starts)[text[at].astype(np.int64)]
+    seen = np.arange(len(at))
+    return at, right, (hits[seen] - hits[first] + 0.5) / (seen - first + 1)
+
+
 def stretches(texts: Iterator[bytes], size: int) -> Iterator[list[bytes]]:
     """Neighbouring texts of about ``size`` bytes together."""
     held, total = [], 0
