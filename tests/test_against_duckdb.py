@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from helpers import rows_equal
-from visitlens.plans import approx, export, ingest, model, prep, reports, streams, visitors
+from visitlens.plans import approx, export, ingest, model, prep, reports, streams, visitors, visits
 
 CASES = [
     (visitors, "top_buyers"), (visitors, "visitor_summary"), (visitors, "buy_probability"), (visitors, "repeat_buyers"),
@@ -20,13 +20,14 @@ CASES = [
     (export, "ingest_export"), (export, "export_duplicate_keys"), (export, "enrich_sessions"),
     (export, "export_match_audit"), (export, "repeated_session_rows"), (export, "split_sessions"),
     (prep, "label_dictionary"), (prep, "clean_sessions"), (prep, "assign_folds"), (prep, "correlation_matrix"),
-    (model, "visitor_prediction_rollup"), (model, "visitor_rmse"),
+    (prep, "train_test_drift"), (visits, "visitor_channel_paths"), (visits, "channel_attribution"), (visits, "weekly_returning_share"),
+    (visits, "visitor_cohort_retention"), (visits, "export_measure_drift"), (model, "visitor_prediction_rollup"), (model, "visitor_rmse"),
 ]
 
 
 def _duck(data_dir):
     con = duckdb.connect()
-    for t in ["sessions_train", "sessions_test", "export_train", "export_test"]:
+    for t in ["sessions_train", "sessions_test", "export_train", "export_test", "client_links"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 

@@ -80,3 +80,19 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFram
         out = out.withColumn(f"_v_{c}", key).join(part, f"_v_{c}", "left")
         out = out.withColumn(c, F.when(F.col(c).isNull(), F.lit(absent).cast("int")).otherwise(F.col(f"_c_{c}"))).drop(f"_v_{c}", f"_c_{c}")
     return out.select(*df.columns)
+
+
+def split_drift(sessions: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column, how far the values of test sessions differ from those of train:
+    distinct values, values that train lacks, and half the summed differences of shares."""
+    rows = {r["split"]: r["count"] for r in sessions.groupBy("split").count().collect()}
+    types = {f.name: f.dataType for f in sessions.schema.fields}
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), label_text(F.col(c), types[c]).alias("value")) for c in columns]))
+    train, test = (F.count_if(F.col("split") == s).alias(s) for s in ("train", "test"))
+    counts = sessions.select("split", values.alias("v")).groupBy("v.column_name", "v.value").agg(train, test)
+    of_train, of_test = (F.col(s) / F.lit(max(rows.get(s, 0), 1)) for s in ("train", "test"))
+    unseen = F.col("train") == 0
+    return counts.groupBy("column_name").agg(
+        F.count_if(F.col("train") > 0).alias("train_values"), F.count_if(F.col("test") > 0).alias("test_values"),
+        F.count_if(unseen).alias("unseen_values"), (F.sum(F.when(unseen, F.col("test")).otherwise(0)) / F.lit(max(rows.get("test", 0), 1))).alias("unseen_share"),
+        (F.sum(F.abs(of_train - of_test)) / 2).alias("distribution_gap"))

@@ -51,7 +51,7 @@ def split_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-def _typed_export_sql(table: str, split: str) -> str:
+def typed_export_sql(table: str, split: str) -> str:
     num = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
     def count(c): return (f"CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '^[+-]?[0-9]{{1,18}}$') "
                           f"THEN CAST(replace(trim({c}), ',', '') AS BIGINT) END")
@@ -71,7 +71,7 @@ def _typed_export_sql(table: str, split: str) -> str:
 FROM {table}"""
 
 
-_EXPORTS = f"({_typed_export_sql('export_train', 'train')} UNION ALL {_typed_export_sql('export_test', 'test')})"
+_EXPORTS = f"({typed_export_sql('export_train', 'train')} UNION ALL {typed_export_sql('export_test', 'test')})"
 INGEST_EXPORT_SQL = f"SELECT * FROM {_EXPORTS}"
 
 EXPORT_DUPLICATE_KEYS_SQL = f"""WITH e AS (SELECT * FROM {_EXPORTS} WHERE visitId IS NOT NULL),
@@ -79,18 +79,18 @@ r AS (SELECT split, visitId, count(*) AS n FROM e GROUP BY ALL)
 SELECT split, visitId, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT e) AS BIGINT) AS distinct_rows
 FROM e GROUP BY split, visitId HAVING count(*) >= 2"""
 
-_BOTH = ("WITH " + valid_sessions_cte("sessions_train", "s") + ",\n" + valid_sessions_cte("sessions_test", "t")
+BOTH_SPLITS_CTE = ("WITH " + valid_sessions_cte("sessions_train", "s") + ",\n" + valid_sessions_cte("sessions_test", "t")
          + ",\nss AS (SELECT 'train' AS split, * FROM s UNION ALL SELECT 'test' AS split, * FROM t),\n"
          + f"e AS (SELECT * FROM {_EXPORTS})\n")
 
-ENRICH_SESSIONS_SQL = _BOTH + """SELECT ss.split, ss.fullVisitorId, ss.sessionId, ss.visitId, ss.date,
+ENRICH_SESSIONS_SQL = BOTH_SPLITS_CTE + """SELECT ss.split, ss.fullVisitorId, ss.sessionId, ss.visitId, ss.date,
   coalesce(e.ext_sessions, 0) AS ext_sessions, coalesce(e.ext_avg_session_seconds, 0) AS ext_avg_session_seconds,
   coalesce(e.ext_bounce_rate, 0) AS ext_bounce_rate, coalesce(e.ext_revenue, 0) AS ext_revenue,
   coalesce(e.ext_transactions, 0) AS ext_transactions, coalesce(e.ext_goal_conversion_rate, 0) AS ext_goal_conversion_rate,
   e.split IS NOT NULL AS matched
 FROM ss LEFT JOIN e ON ss.split = e.split AND CAST(ss.visitId AS VARCHAR) = e.visitId"""
 
-EXPORT_MATCH_AUDIT_SQL = _BOTH + """, sk AS (SELECT split, CAST(visitId AS VARCHAR) AS vid, count(*) AS n_s FROM ss GROUP BY ALL),
+EXPORT_MATCH_AUDIT_SQL = BOTH_SPLITS_CTE + """, sk AS (SELECT split, CAST(visitId AS VARCHAR) AS vid, count(*) AS n_s FROM ss GROUP BY ALL),
 ek AS (SELECT split, visitId AS vid, count(*) AS n_e FROM e WHERE visitId IS NOT NULL GROUP BY ALL),
 b AS (SELECT coalesce(sk.split, ek.split) AS split, n_s, n_e FROM sk FULL JOIN ek ON sk.split = ek.split AND sk.vid = ek.vid),
 p AS (SELECT split, sum(coalesce(n_s, 0)) AS sessions, sum(CASE WHEN n_e IS NOT NULL THEN n_s ELSE 0 END) AS matched_sessions,

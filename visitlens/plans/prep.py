@@ -27,6 +27,11 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.build_dictionary(frames, EN.DICTIONARY_COLUMNS)
 
 
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which encoded columns differ between train and test, and so mislead a model."""
+    return EN.split_drift(both_splits(spark, data_dir), EN.DICTIONARY_COLUMNS)
+
+
 ENCODED_COLUMNS = [
     "split", "fullVisitorId", "date", "visitNumber", "visitStartTime", "device_isMobile", "totals_hits",
     "totals_pageviews", "totals_bounces", "totals_newVisits", "totals_transactionRevenue", "channelGrouping",
@@ -144,6 +149,13 @@ def _dictionary_sql(cols: list[str]) -> str:
 
 LABEL_DICTIONARY_SQL = _BOTH + ", " + _dictionary_sql(EN.DICTIONARY_COLUMNS) + " SELECT column_name, value, code FROM d"
 
+TRAIN_TEST_DRIFT_SQL = _BOTH + ", c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_text_sql(c)} AS value, count_if(split = 'train') AS a, count_if(split = 'test') AS b FROM ss GROUP BY ALL"
+    for c in EN.DICTIONARY_COLUMNS) + """), n AS (SELECT *, sum(a) OVER w AS na, sum(b) OVER w AS nb FROM c WINDOW w AS (PARTITION BY column_name))
+SELECT column_name, CAST(count_if(a > 0) AS BIGINT) AS train_values, CAST(count_if(b > 0) AS BIGINT) AS test_values,
+  CAST(count_if(a = 0) AS BIGINT) AS unseen_values, sum(CASE WHEN a = 0 THEN b ELSE 0 END) / max(nb) AS unseen_share,
+  sum(abs(a / na - b / nb)) / 2 AS distribution_gap FROM n GROUP BY column_name"""
+
 ASSIGN_FOLDS_SQL = (
     "WITH " + valid_sessions_cte("sessions_train", "s").replace(
         f"SELECT {', '.join(SCALAR_COLUMNS)},", f"SELECT {', '.join(SCALAR_COLUMNS)}, {', '.join(JSON_COLUMNS)},")
