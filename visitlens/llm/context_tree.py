@@ -43,10 +43,11 @@ def byte_runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The run that ends at each byte of each text and at its end, as a number
     with the last byte lowest, and where each text begins among them."""
     gap = bytes([END]) * depth
-    data = LOWER[np.frombuffer(gap + gap.join(t + bytes([END]) for t in texts), np.uint8)].astype(np.uint64)
-    runs = data[depth:].copy()
-    for back in range(1, depth + 1):
-        runs |= data[depth - back:len(data) - back] << np.uint64(8 * back)
+    data = LOWER[np.frombuffer(gap + gap.join(t + bytes([END]) for t in texts), np.uint8)]
+    runs = data[:len(data) - depth].astype(np.uint64)
+    for ahead in range(1, depth + 1):  # in place, as these are the largest arrays of a task
+        runs <<= np.uint64(8)
+        runs |= data[ahead:len(data) - depth + ahead]
     sizes = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(sizes + depth) - sizes - depth
     keep = np.ones(len(runs), bool)
@@ -92,7 +93,7 @@ class ContextTree:
 
     def _index(self, runs: np.ndarray, counts: np.ndarray) -> None:
         """A table from hashed runs to their code; frequent runs win a shared slot."""
-        self.shift = np.uint64(64 - max(10, int(np.ceil(np.log2(4 * len(runs) + 1)))))
+        self.shift = np.uint64(64 - max(10, int(np.ceil(np.log2(2 * len(runs) + 1)))))
         order = np.argsort(counts, kind="stable")
         slots = mix(runs[order]) >> self.shift
         self.slot_run = np.full(1 << 64 - int(self.shift), (1 << 64) - 1, np.uint64)

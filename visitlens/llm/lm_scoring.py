@@ -30,7 +30,7 @@ from visitlens.llm.word_hashes import chunks
 #: Stands for the end of a text among the hashes of words.
 END_WORD = np.uint64(0xE0D)
 #: Bytes of text in a block.
-BLOCK = 1 << 25
+BLOCK = 1 << 24
 
 
 def fold(key: str | None, folds: int = 7) -> int:
@@ -67,8 +67,7 @@ def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 1_000_000, held
         ids, scores, sizes, lengths, words, held = [], [], [], [], [], 0
 
         def block(number: int) -> pd.DataFrame:
-            flat = np.concatenate(words)
-            distinct, places, uses = np.unique(flat, return_inverse=True, return_counts=True)
+            distinct, places, uses = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
             order = np.argsort(-uses)  # frequent words get small numbers, which pack well
             rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order))
@@ -83,7 +82,7 @@ def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 1_000_000, held
         for batch in batches:
             part = batch["part"].iloc[0] if len(batch) else 0
             keys, texts = batch["id"].tolist(), batch["text"].tolist()
-            for first, end, hashes, offsets in chunks(texts):
+            for first, end, hashes, offsets in chunks(texts, 1 << 20):
                 data = [(t or "").encode() for t in texts[first:end]]
                 scores += model.value.scores(data).tolist()
                 ids += keys[first:end]
@@ -99,6 +98,7 @@ def score_texts(docs: DataFrame, depth: int = 5, max_runs: int = 1_000_000, held
 
     blocks = stored(rows.withColumn("part", F.spark_partition_id()).mapInPandas(
         measure, "block long, ids array<string>, scores array<double>, sizes array<long>, lengths array<long>, words array<long>, counts array<int>, places binary"), "blocks")
+    model.unpersist()
     word = Window.partitionBy("word")
     totals = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "x")).select(
         "block", "place", F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
