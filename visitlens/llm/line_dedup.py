@@ -1,11 +1,13 @@
 """Removes passages that earlier documents already have, line by line.
 
-Every line belongs to the first document that has it.  A later document is
-paired with the owners of its lines, so a line in a million documents makes a
-million pairs, not their square.  Each pair is aligned with patience diff over
-the lines they share: lines that both have once are anchors, the longest run of
-anchors in the same order stays, and it grows over equal neighbours.  Aligned
-blocks of at least ``min_words`` words are deleted from the later document.
+A later document is paired with the first document that has one of its lines,
+and with the first that has one of its passages: neighbouring lines of just
+``min_words`` words.  So a line in a million documents makes a million pairs, not
+their square, and a copied passage is found whole even if each of its lines was
+somewhere else before.  Each pair is aligned with patience diff over all lines they
+share: lines that both have once are anchors, the longest run of anchors in the
+same order stays, and it grows over equal neighbours.  Aligned blocks of at least
+``min_words`` words are deleted from the later document.
 
 Documents are ordered by identifier (null last), then by a hash of the text.
 Rows with the same identifier and text count as one document: both lose the
@@ -16,6 +18,7 @@ empty table.  Other columns stay; those with the names of the results are replac
 from __future__ import annotations
 
 import bisect
+import itertools
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -70,6 +73,22 @@ def long_blocks(aligned: list[int], at: list[int], words: list[int], least: int)
     return out
 
 
+def passages(lines: list[int], words: list[int], least: int) -> list[int]:
+    """Hashes of the shortest runs of two or more lines with enough words that
+    begin or end at each line.  Every longer run consists of such runs."""
+    total = [0, *itertools.accumulate(words)]
+    runs = {(i, bisect.bisect_left(total, n + least)) for i, n in enumerate(total)}
+    runs |= {(bisect.bisect_right(total, n - least) - 1, i) for i, n in enumerate(total)}
+    return list({hash(tuple(lines[i:j])) for i, j in runs if 0 <= i < j - 1 < len(lines)})
+
+
+def long_runs(at: list[int], words: list[int], old: list[bool], least: int) -> list[int]:
+    """Indexes of the lines in unbroken runs of old lines with enough words."""
+    places = [i for i, x in enumerate(old) if x]
+    kept = set(long_blocks(places, at, words, least))
+    return [i for i in places if at[i] in kept]
+
+
 def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 15) -> DataFrame:
     """Lines to delete: ``key`` (identifier and text hash), ``cut`` (line
     numbers from 0) and ``sources``, the identifiers of the earlier documents."""
@@ -81,10 +100,20 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # a line of one document alone, however often it is there, is no shared line
     owners = lines.groupBy("line").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner != last").drop("last")
-    owned = stored(lines.join(owners, "line").distinct(), "owned-lines")
-    sequence = lambda *names: F.array_sort(F.collect_list(F.struct(*names))).alias("lines")
-    later = owned.where("key != owner").groupBy("key", "owner").agg(sequence("at", "line", "words"))
-    first = owned.where("key = owner").groupBy("owner").agg(sequence("at", "line").alias("source"))
+    owned = lines.join(owners, "line").distinct()
+    texts = owned.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "line", "words", "owner"))).alias("lines"))
+
+    @F.pandas_udf("passages array<long>, places array<int>")
+    def parts(at: pd.Series, line: pd.Series, words: pd.Series, old: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"passages": [passages(x.tolist(), n.tolist(), min_words) for x, n in zip(line, words)],
+                             "places": [long_runs(a.tolist(), n.tolist(), o.tolist(), min_words) for a, n, o in zip(at, words, old)]})
+
+    old = F.transform("lines", lambda x: x.owner != F.col("key"))
+    texts = stored(texts.withColumn("parts", parts("lines.at", "lines.line", "lines.words", old)), "shared-lines")
+    by_line = texts.select("key", F.explode(F.transform("parts.places", lambda i: F.get("lines.owner", i))).alias("owner"))
+    runs = texts.select("key", F.explode("parts.passages").alias("passage"))
+    firsts = runs.groupBy("passage").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner != last").drop("last")
+    pairs = by_line.union(runs.join(firsts, "passage").where("key != owner").select("key", "owner")).distinct()
 
     @F.pandas_udf("array<int>")
     def cut(at: pd.Series, line: pd.Series, words: pd.Series, source_at: pd.Series, source_line: pd.Series) -> pd.Series:
@@ -94,7 +123,9 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             out.append(long_blocks(patience(x.tolist(), y.tolist(), a, b), a, n, min_words))
         return pd.Series(out)
 
-    aligned = later.join(first, "owner").select("key", "owner", cut("lines.at", "lines.line", "lines.words", "source.at", "source.line").alias("cut"))
+    later = texts.select("key", F.col("lines.at").alias("at"), F.col("lines.line").alias("line"), F.col("lines.words").alias("words"))
+    first = texts.select(F.col("key").alias("owner"), F.col("lines.at").alias("source_at"), F.col("lines.line").alias("source_line"))
+    aligned = pairs.join(later, "key").join(first, "owner").select("key", "owner", cut("at", "line", "words", "source_at", "source_line").alias("cut"))
     return aligned.where(F.size("cut") > 0).groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"), F.array_sort(F.collect_set("owner.id")).alias("sources"))
 
