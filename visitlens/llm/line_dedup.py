@@ -4,10 +4,10 @@ A later document is paired with the first document that has one of its lines,
 and with the first that has one of its passages: neighbouring lines of just
 ``min_words`` words.  So a line in a million documents makes a million pairs, not
 their square, and a copied passage is found whole even if each of its lines was
-somewhere else before.  Each pair is aligned with patience diff over all lines they
-share: lines that both have once are anchors, the longest run of anchors in the
-same order stays, and it grows over equal neighbours.  Aligned blocks of at least
-``min_words`` words are deleted from the later document.
+somewhere else before.  Each pair is compared over all lines they share: every
+unbroken block of the later document that has at least ``min_words`` words, and
+whose lines stand in the same order in the earlier one, is deleted.  Other lines may
+stand between them there, and a block that comes twice is deleted twice.
 
 Documents are ordered by identifier (null last), then by a hash of the text.
 Rows with the same identifier and text count as one document: both lose the
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,49 +29,40 @@ from visitlens.llm.quality_rules import SPACE
 from visitlens.llm.storage import stored
 
 
-def patience(a: list[int], b: list[int], at_a: list[int], at_b: list[int]) -> list[int]:
-    """Indexes into ``a`` of lines aligned with ``b``; ``at_*`` are line numbers."""
+def long_blocks(at: list[int], words: list[int], least: int, follow: Callable[[int, int | None, int], int | None]) -> list[int]:
+    """Indexes of the lines in unbroken blocks with enough words.
+
+    ``at`` are line numbers.  ``follow(i, place, step)`` is the place of line ``i``
+    next to ``place`` in the direction of ``step``, or None where a block must end.
+    The shortest blocks from each line, forwards and backwards, cover all longer ones.
+    """
+    kept = set()
+    for step in (1, -1):
+        for start in range(len(at)):
+            i, total, place = start, 0, None
+            while 0 <= i < len(at) and at[i] - at[start] == i - start and (place := follow(i, place, step)) is not None:
+                total, i = total + words[i], i + step
+                if total >= least:
+                    kept.update(range(start, i, step))
+                    break
+    return sorted(kept)
+
+
+def shared_blocks(a: list[int], b: list[int], at: list[int], words: list[int], least: int) -> list[int]:
+    """Indexes of the lines of ``a`` in blocks whose lines ``b`` has in the same order."""
     places: dict[int, list[int]] = {}
     for j, line in enumerate(b):
         places.setdefault(line, []).append(j)
-    seen: dict[int, int] = {}
-    for line in a:
-        seen[line] = seen.get(line, 0) + 1
-    pairs = [(i, places[x][0]) for i, x in enumerate(a) if seen[x] == 1 and len(places.get(x, ())) == 1]
-    if not pairs:  # nothing is unique: the first equal lines begin the alignment
-        pairs = [(i, places[x][0]) for i, x in enumerate(a) if x in places][:1]
-    tops, piles, before = [], [], {}
-    for i, j in pairs:
-        k = bisect.bisect_left(tops, j)
-        before[i] = piles[k - 1] if k else None
-        tops[k:k + 1], piles[k:k + 1] = [j], [(i, j)]
-    anchors, last = [], piles[-1] if piles else None
-    while last:
-        anchors.append(last)
-        last = before[last[0]]
-    aligned: dict[int, int] = {}
-    taken = set(anchors)
-    for i, j in anchors[::-1]:
-        aligned[i] = j
-        for step in (-1, 1):
-            x, y = i + step, j + step
-            while 0 <= x < len(a) and 0 <= y < len(b) and x not in aligned and (x, y) not in taken and a[x] == b[y] \
-                    and abs(at_a[x] - at_a[x - step]) == 1 == abs(at_b[y] - at_b[y - step]):
-                aligned[x] = y
-                x, y = x + step, y + step
-    return sorted(aligned)
-
-
-def long_blocks(aligned: list[int], at: list[int], words: list[int], least: int) -> list[int]:
-    """Line numbers of the aligned blocks with enough words."""
-    out, block = [], []
-    for i in [*aligned, None]:
-        if block and (i is None or at[i] != at[block[-1]] + 1):
-            if sum(words[k] for k in block) >= least:
-                out += [at[k] for k in block]
-            block = []
-        block.append(i)
-    return out
+
+    def follow(i: int, place: int | None, step: int) -> int | None:
+        own = places.get(a[i], [])
+        if step > 0:
+            k = 0 if place is None else bisect.bisect_right(own, place)
+        else:
+            k = len(own) - 1 if place is None else bisect.bisect_left(own, place) - 1
+        return own[k] if 0 <= k < len(own) else None
+
+    return long_blocks(at, words, least, follow)
 
 
 def passages(lines: list[int], words: list[int], least: int) -> list[int]:
@@ -82,13 +74,6 @@ def passages(lines: list[int], words: list[int], least: int) -> list[int]:
     return list({hash(tuple(lines[i:j])) for i, j in runs if 0 <= i < j - 1 < len(lines)})
 
 
-def long_runs(at: list[int], words: list[int], old: list[bool], least: int) -> list[int]:
-    """Indexes of the lines in unbroken runs of old lines with enough words."""
-    places = [i for i, x in enumerate(old) if x]
-    kept = set(long_blocks(places, at, words, least))
-    return [i for i in places if at[i] in kept]
-
-
 def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 15) -> DataFrame:
     """Lines to delete: ``key`` (identifier and text hash), ``cut`` (line
     numbers from 0) and ``sources``, the identifiers of the earlier documents."""
@@ -106,7 +91,7 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     @F.pandas_udf("passages array<long>, places array<int>")
     def parts(at: pd.Series, line: pd.Series, words: pd.Series, old: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"passages": [passages(x.tolist(), n.tolist(), min_words) for x, n in zip(line, words)],
-                             "places": [long_runs(a.tolist(), n.tolist(), o.tolist(), min_words) for a, n, o in zip(at, words, old)]})
+                             "places": [long_blocks(a.tolist(), n.tolist(), min_words, lambda i, *_: 0 if o[i] else None) for a, n, o in zip(at, words, old)]})
 
     old = F.transform("lines", lambda x: x.owner != F.col("key"))
     texts = stored(texts.withColumn("parts", parts("lines.at", "lines.line", "lines.words", old)), "shared-lines")
@@ -116,16 +101,12 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pairs = by_line.union(runs.join(firsts, "passage").where("key != owner").select("key", "owner")).distinct()
 
     @F.pandas_udf("array<int>")
-    def cut(at: pd.Series, line: pd.Series, words: pd.Series, source_at: pd.Series, source_line: pd.Series) -> pd.Series:
-        out = []
-        for a, x, n, b, y in zip(at, line, words, source_at, source_line):
-            a, b = a.tolist(), b.tolist()
-            out.append(long_blocks(patience(x.tolist(), y.tolist(), a, b), a, n, min_words))
-        return pd.Series(out)
+    def cut(at: pd.Series, line: pd.Series, words: pd.Series, source: pd.Series) -> pd.Series:
+        return pd.Series([a[shared_blocks(x.tolist(), y.tolist(), a.tolist(), n.tolist(), min_words)] for a, x, n, y in zip(at, line, words, source)])
 
     later = texts.select("key", F.col("lines.at").alias("at"), F.col("lines.line").alias("line"), F.col("lines.words").alias("words"))
-    first = texts.select(F.col("key").alias("owner"), F.col("lines.at").alias("source_at"), F.col("lines.line").alias("source_line"))
-    aligned = pairs.join(later, "key").join(first, "owner").select("key", "owner", cut("at", "line", "words", "source_at", "source_line").alias("cut"))
+    first = texts.select(F.col("key").alias("owner"), F.col("lines.line").alias("source"))
+    aligned = pairs.join(later, "key").join(first, "owner").select("key", "owner", cut("at", "line", "words", "source").alias("cut"))
     return aligned.where(F.size("cut") > 0).groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"), F.array_sort(F.collect_set("owner.id")).alias("sources"))
 
