@@ -3,7 +3,7 @@
 The patterns find assignments to credential names, cloud access keys and long
 hexadecimal strings.  Beyond them, a value that stands where a credential would
 (``password is ...``, ``Authorization: ...``) is split into the segments an
-attacker would guess with least effort: words of the surrounding text, dates,
+attacker would guess with least effort: words of the text around such values, dates,
 repeats, keyboard walks and plain characters.  If the cheapest split still
 takes 10**``min_guesses`` guesses, the value is reported as ``guess``.
 
@@ -81,15 +81,13 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        taken, words = [(a, b) for _, a, b in spans], None
-        for m in CONTEXT.finditer(text):
+        taken, words, found = [(a, b) for _, a, b in spans], None, list(CONTEXT.finditer(text))
+        for m in found:
             a, b = m.span(1)
             if any(x < b and a < y for x, y in taken):
                 continue
             if words is None:
-                words = set(WORD.findall(low))
-                found = {v.lower() for v in CONTEXT.findall(text)}
-                words -= found - {w for w in found if low.count(w) > 1}
+                words = set(WORD.findall(redact(text, [("guess", *m.span(1)) for m in found], " ").lower()))
             if guess_cost(m[1], words) >= min_guesses:
                 spans.append(("guess", a, b))
     order = {"assign": 0, "access": 1, "hex": 2, "guess": 3}
