@@ -81,10 +81,14 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        taken, words, found = [(a, b) for _, a, b in spans], None, list(CONTEXT.finditer(text))
+        taken, words, found = sorted((a, b) for _, a, b in spans), None, list(CONTEXT.finditer(text))
         for m in found:
             a, b = m.span(1)
-            if any(x < b and a < y for x, y in taken):
+            open_from = a
+            for x, y in taken:
+                if x <= open_from < y:
+                    open_from = y
+            if open_from >= b:  # the patterns cover all of it
                 continue
             if words is None:
                 words = set(WORD.findall(redact(text, [("guess", *m.span(1)) for m in found], " ").lower()))
