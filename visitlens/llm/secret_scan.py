@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Where a credential's value may stand, in ways the patterns above don't cover.
-CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|authorization|bearer|(?:api|access|private|secret)[ _-]?key)\b["']?(?:\s*[:=]+\s*|\s+(?:is|was)\s+|\s+)(?:bearer\s+|basic\s+)?["'`]?([^\s"'`<>,;]{8,})""")
+#: Where a credential's value may stand, in ways the patterns above don't cover.  The
+#: value is only looked at, so a keyword that stands in its place has a value too.
+CONTEXT = re.compile(r"""(?ai)\b(?:(?:api|access|private|secret)[ _-]?key|pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|authorization|bearer)\b["']?(?=(?:\s*[:=]+\s*|\s+(?:is|was)\s+|\s+)(?:bearer\s+|basic\s+)?["'`]?([^\s"'`<>,;]{8,}))""")
 #: One of these is in every text that ASSIGN or CONTEXT can match.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "authorization", "bearer", "key")
 
@@ -82,8 +83,7 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[str, int, int]]:
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         taken, words, found = sorted((a, b) for _, a, b in spans), None, list(CONTEXT.finditer(text))
-        for m in found:
-            a, b = m.span(1)
+        for a, b in sorted({m.span(1) for m in found}):
             open_from = a
             for x, y in taken:
                 if x <= open_from < y:
@@ -91,8 +91,9 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[str, int, int]]:
             if open_from >= b:  # the patterns cover all of it
                 continue
             if words is None:
-                words = set(WORD.findall(redact(text, [("guess", *m.span(1)) for m in found], " ").lower()))
-            if guess_cost(m[1], words) >= min_guesses:
+                rest = redact(text, [("guess", *m.span(1)) for m in found], " ")
+                words = set(WORD.findall(" ".join([rest, *(m[0] for m in found)]).lower()))
+            if guess_cost(text[a:b], words) >= min_guesses:
                 spans.append(("guess", a, b))
     order = {"assign": 0, "access": 1, "hex": 2, "guess": 3}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
