@@ -26,15 +26,21 @@ from visitlens.llm.storage import stored
 
 #: Phrases that name a licence when their words follow each other.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Short notices, by label.
+GPL = "under the terms of the +gnu +general public license as published by the free software foundation"
+CREATIVE = "this work is licensed under a +creative commons attribution"
+#: Short notices, and the usual headers and grants, by label.  A block must have the
+#: words after ``+`` and none of those after ``-``; ``*`` is room for any word.
 NOTICES = {
-    "mit": "released under the mit license",
-    "apache-2": "licensed under the apache license version 2 0",
-    "gpl-3": "licensed under the gnu general public license version 3",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "mpl-2": "subject to the terms of the mozilla public license v 2 0",
+    "mit": ("released under the mit license", "permission is hereby granted free of charge",
+            "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    "apache-2": ("licensed under the apache license",
+                 "licensed under the +apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    "gpl": ("licensed under the gnu general public license", f"{GPL} -lesser -library -affero"),
+    "gpl-3": ("licensed under the gnu general public license version 3", f"{GPL} either version +3 of the license -lesser -library -affero"),
+    "cc-by-nc": ("licensed under cc by nc", f"{CREATIVE} +noncommercial * * international license"),
+    "cc-by-sa": ("licensed under cc by sa", f"{CREATIVE} +sharealike * * international license -noncommercial"),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
+    "mpl-2": ("subject to the terms of the +mozilla public license v 2 0",),
 }
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,15 +71,26 @@ def phrase_starts(phrase: str) -> Column:
 
 def best_block(notice: str, rank: dict[str, int], threshold: float) -> Column:
     """Largest share of the notice's words in a block, 0 below the threshold."""
-    length, words = len(notice.split()), sorted(set(notice.split()), key=lambda w: (rank.get(w, 0), w))
+    tokens = [w for w in notice.split() if w[0] != "-"]
+    must, never = ([w[1:] for w in notice.split() if w[0] == mark] for mark in "+-")
+    length, words = len(tokens), sorted({w.lstrip("+") for w in tokens if w != "*"}, key=lambda w: (rank.get(w, 0), w))
     needed = math.ceil(threshold * len(words) - 1e-9)
     prefix, hits = words[:len(words) - needed + 1], F.col("hits")
-    own = F.filter(hits, lambda x: x.w.isin(words))
+    own = F.filter(hits, lambda x: x.w.isin(words + never))
+
+    def count(found: Column) -> Column:
+        right = F.lit(True)
+        for word in must:
+            right &= F.array_contains(found, word)
+        for word in never:
+            right &= ~F.array_contains(found, word)
+        return F.when(right, F.size(found)).otherwise(0)
 
     def blocks(places: Column) -> Column:
         def inside(x: Column, j: Column) -> Column:
             block = F.filter(F.slice(places, j + 1, length), lambda y: y.i < x.i + length)
-            return F.when(F.get(places, j + needed - 1).i < x.i + length, F.size(F.array_distinct(F.transform(block, lambda y: y.w)))).otherwise(0)
+            found = F.array_distinct(F.transform(block, lambda y: y.w))
+            return F.when(F.get(places, j + needed - 1).i < x.i + length, let(found, count) if must or never else F.size(found)).otherwise(0)
 
         return F.coalesce(F.array_max(F.transform(places, inside)), F.lit(0))
 
@@ -81,7 +98,7 @@ def best_block(notice: str, rank: dict[str, int], threshold: float) -> Column:
     return let(found, lambda n: F.when(n >= needed, n / len(words)).otherwise(0.0))
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: dict[str, str] = PHRASES, threshold: float = 0.9,
+def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, phrases: dict[str, str] = PHRASES, threshold: float = 0.9,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Labels of every text.
 
@@ -89,13 +106,14 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: d
     the smallest and largest as ``first_word`` and ``last_word``), their
     ``base_labels``, all ``labels`` and ``score``, the best share of a notice.
     """
-    vocabulary = sorted({w for text in [*notices.values(), *phrases] for w in text.split()})
+    templates = [(label, text) for label, texts in notices.items() for text in texts]
+    vocabulary = sorted({w.lstrip("+-") for text in [*(t for _, t in templates), *phrases] for w in text.split()} - {"*"})
     places = stored(word_places(docs, vocabulary, id_col, text_col), "word-places")
     counts = places.select(F.explode("hits.w").alias("w")).groupBy("w").count().orderBy("count", "w").collect()  # notices' words only
     rank = {row.w: i for i, row in enumerate(counts, 1)}
 
     starts = F.array(*[F.struct(F.lit(label).alias("label"), phrase_starts(p).alias("at")) for p, label in phrases.items()])
-    scores = F.array(*[F.struct(F.lit(label).alias("label"), best_block(n, rank, threshold).alias("score")) for label, n in notices.items()])
+    scores = F.array(*[F.struct(F.lit(label).alias("label"), best_block(n, rank, threshold).alias("score")) for label, n in templates])
     some = F.size("hits") > 0
     found = places.select("id", "n_words", F.when(some, starts).alias("starts"), F.when(some, scores).alias("scores"))
     named = lambda array, test: F.coalesce(F.transform(F.filter(array, test), lambda x: x.label), F.array().cast("array<string>"))
