@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import (byte_bpe, chat_format, content_dedup, license_scan, line_dedup, lm_scoring, near_duplicates, packing,
-                           quality_rules, secret_scan)
+from visitlens.llm import (byte_bpe, centroid_clusters, chat_format, content_dedup, license_scan, line_dedup, lm_scoring,
+                           near_duplicates, packing, quality_rules, secret_scan, top_products, vector_codes)
+from visitlens.llm.storage import stored
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def checksum(numbers: np.ndarray) -> str:
+    """SHA-256 of whole numbers written in decimal with commas between."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
 def tokenizer(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -75,3 +87,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations with legal roles, rendered for training."""
     return chat_format.format_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen groups of similar vectors, with how tight each group is."""
+    members, centroids = centroid_clusters.cluster_vectors(embeddings(spark, data_dir))
+    sums = {r["cluster"]: r["s"] for r in members.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    groups = spark.createDataFrame([(c, s, sum(sums.values()), checksum(centroids[c])) for c, s in sums.items()],
+                                   "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(groups), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_products.top_products(embeddings(spark, data_dir), F.col("vec_id") % 100 == 0).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with what each loses and what its label's vectors lose together."""
+    codes, books = vector_codes.code_vectors(embeddings(spark, data_dir), keep=["label"])
+    codes = stored(codes, "codes")
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(checksum(books)).alias("codebooks_sha256"))
