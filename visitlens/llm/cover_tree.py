@@ -1,7 +1,7 @@
 """Exact search for the highest inner products with two cover trees.
 
 A node's centre is one of its own points and stays the centre of one child;
-sibling centres are at least as far apart as the radius they cover.  Two nodes,
+sibling centres lie more than half the node's radius apart.  Two nodes,
 one of queries and one of candidates, bound every inner product between their
 points.  A pair of nodes is passed over once that bound is below the worst of
 the queries' current k-th scores.
@@ -15,27 +15,26 @@ import numpy as np
 
 #: Children of a node at most; a node that needs more to halve its radius is split again one level below.
 FAN = 8
-LEAF = 64
+LEAF = 256
 #: Leaves of the tree over queries are smaller: all queries of a leaf share one bound.
-QUERY_LEAF = 8
+QUERY_LEAF = 16
 #: Added to bounds, as a share of the largest product they can hold: far more than rounding can change.
 SLACK = 1e-9
 
 
-def spread(points: np.ndarray, most: int, shrink: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centres among the points, each the farthest from those before it, until ``most`` are
-    chosen or all points lie within ``shrink`` of the first radius; with each point's
-    nearest centre and its distance."""
+def spread(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres among the points, each farther than half the first one's radius from those before it,
+    until ``most`` are chosen or all points are that near to one; with each point's nearest centre."""
     centres, owner = [0], np.zeros(len(points), np.int64)
     far = np.linalg.norm(points - points[0], axis=1)
-    enough = shrink * far.max()
-    while len(centres) < most and far.max() > enough:
-        new = int(far.argmax())
+    enough = far.max() / 2
+    while len(centres) < most and (far > enough).any():
+        new = int((far > enough).argmax())
         d = np.linalg.norm(points - points[new], axis=1)
         closer = d < far
         owner[closer], far[closer] = len(centres), d[closer]
         centres.append(new)
-    return np.array(centres), owner, far
+    return np.array(centres), owner
 
 
 @dataclass
@@ -71,7 +70,7 @@ class CoverTree:
         radius = float(np.linalg.norm(here - here[0], axis=1).max())
         node = Node(here[0], radius, start, end)
         if end - start > self.leaf and radius > 0:
-            centres, owner, _ = spread(here, FAN, 0.5)
+            centres, owner = spread(here, FAN)
             by_owner = np.argsort(owner, kind="stable")
             self.order[start:end] = rows[by_owner]
             sizes = np.bincount(owner, minlength=len(centres))
