@@ -1,68 +1,153 @@
-"""Model sanity: early stopping rule, beating the mean, ensembles and importance."""
+"""Boosted trees, their folds and explanations, and the models of buying and spending."""
 
-import math
-import random
-
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from visitlens.modeling.boosting import best_round, cross_validate, ensemble_predict
-from visitlens.modeling.importance import permutation_importance, split_counts
-from visitlens.operators.ordering import assign_folds
-
-
-def test_patience_rule():
-    curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.0, 3.3]
-    assert best_round(curve, patience=3) == (3, 6)
-    assert best_round(curve, patience=100) == (3, 8)
-    assert best_round([2, 2, 2], patience=1) == (1, 2)
-
-
-def _planted(spark, n=600):
-    rnd = random.Random(11)
-    rows = []
-    for i in range(n):
-        x, z = rnd.random(), rnd.random()
-        rows.append((i, x, z, 3.0 * x + (2.0 if x > 0.5 else 0.0) + rnd.gauss(0, 0.05)))
-    df = spark.createDataFrame(rows, "row_key long, x double, z double, label double")
-    return VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(df)
-
-
-def test_cross_validation_beats_mean_and_ensemble_is_mean(spark, tmp_path):
-    df = assign_folds(_planted(spark), [F.col("row_key")], 5)
-    folds = cross_validate(df, 5, max_rounds=15, patience=100, model_dir=str(tmp_path / "folds"))
-    mean = df.agg(F.avg("label")).first()[0]
-    base = math.sqrt(df.agg(F.avg((F.col("label") - mean) ** 2)).first()[0])
-    assert all(f.valid_rmse < base for f in folds)
-    again = cross_validate(df, 5, max_rounds=15, patience=100, model_dir=str(tmp_path / "folds"))
-    assert [f.valid_rmse for f in again] == [f.valid_rmse for f in folds]
-    scored = ensemble_predict([f.model for f in folds], df).collect()
-    for r in scored[:20]:
-        assert abs(r["prediction"] - sum(r[f"prediction_{i}"] for i in range(5)) / 5) < 1e-12
-
-
-def test_planted_signal_outranks_noise(spark, tmp_path):
-    from visitlens.modeling.boosting import regressor
-
-    df = _planted(spark)
-    model = regressor(10).fit(df)
-    imp = {r["feature"]: r["mean_drop"] for r in permutation_importance(model, df, ["x", "z"], repeats=2, key=["row_key"]).collect()}
-    assert imp["x"] > imp["z"]
-    splits = {r["feature"]: r["splits"] for r in split_counts(model, ["x", "z"], str(tmp_path / "m")).collect()}
-    assert splits["x"] > splits.get("z", 0)
-
-
-def test_held_out_visitor_rmse_beats_train_mean(spark, small_dir, tmp_path):
-    from visitlens.modeling.evaluation import visitor_rmse
-    from visitlens.plans.model import prepared_tables
-
-    train, _ = prepared_tables(spark, small_dir)
-    folds = cross_validate(train, 5, max_rounds=30, patience=100, model_dir=str(tmp_path / "folds"))
-    model_scores, mean_scores = [], []
-    for f in folds:
-        held = train.where(F.col("fold") == f.fold)
-        mean = train.where(F.col("fold") != f.fold).agg(F.avg("label")).first()[0]
-        scored = f.model.transform(held)
-        model_scores.append(visitor_rmse(scored, "revenue").first()["rmse"])
-        mean_scores.append(visitor_rmse(held.withColumn("prediction", F.lit(mean)), "revenue").first()["rmse"])
-    assert sum(model_scores) / len(model_scores) < sum(mean_scores) / len(mean_scores)
+from visitlens.modeling.boosting import cross_validate, predict, train
+from visitlens.modeling.evaluation import ranking_quality, visitor_rmse
+from visitlens.modeling.forecast import DAY, forecast_revenue, past_cutoffs
+from visitlens.modeling.importance import permutation_importance, permutation_retrain, split_counts
+from visitlens.modeling.purchases import fold_classifiers, out_of_fold, session_table
+from visitlens.modeling.trees import Model, Settings
+from visitlens.operators.ordering import shuffled_places
+from visitlens.operators.sessions import valid_sessions
+from visitlens.plans import model, prep
+from visitlens.plans.inputs import sessions
+
+from helpers import raw_frame, visit_row
+
+N = 600
+QUICK = Settings(rate=0.2, depth=3)
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Rows whose label depends on x, not on z; ``dull`` never varies."""
+    random = np.random.default_rng(11)
+    x, z, noise = random.random(N), random.random(N), random.normal(size=N) / 20
+    rows = [(i, i * 5 // N, float(a), float(b), 1.0, float(3 * a + 2 * (a > 0.5) + c)) for i, (a, b, c) in enumerate(zip(x, z, noise))]
+    return spark.createDataFrame(rows, "row long, fold int, x double, z double, dull double, label double").repartition(3).persist()
+
+
+def same(a: dict[str, Model], b: dict[str, Model]) -> bool:
+    return a.keys() == b.keys() and all(
+        len(a[n].trees) == len(b[n].trees) and a[n].valid_errors == b[n].valid_errors and all((s == t).all() for s, t in zip(a[n].trees, b[n].trees)) for n in a)
+
+
+def test_patience():
+    errors = [9, 5, 4, 3, 3.5, 3.2, 3.1]
+    m = Model(QUICK, trees=[None] * 6, valid_errors=errors, valid_rows=1)
+    assert m.best_round() == 3 and m.finished(100, 3) and not m.finished(100, 4) and m.finished(6, 100)
+    assert Model(QUICK, trees=[None] * 3, valid_errors=[9, 2, 2, 2], valid_rows=1).best_round() == 1
+
+
+def test_trees_do_not_depend_on_how_rows_are_divided(planted):
+    fit = lambda **how: cross_validate(planted, ["x", "z", "dull"], "label", "row", rounds=6, settings=QUICK, **how)[0]
+    whole = fit()
+    assert same(whole, fit(block_rows=150))
+    variance = planted.agg(F.var_pop("label")).first()[0]
+    assert all(m.valid_errors[-1] < variance / 2 and m.train_rows + m.valid_rows == N for m in whole.values())
+
+
+def test_more_rounds_continue_the_kept_trees(planted, tmp_path):
+    fit = lambda rounds, where: train(planted, ["x", "z"], "label", "row", rounds, settings=QUICK, model_dir=where)[0]
+    straight = fit(8, None)
+    first = fit(3, str(tmp_path / "m"))
+    longer = fit(8, str(tmp_path / "m"))
+    assert len(first["all"].trees) == 3 and same(straight, longer)
+    assert same(longer, fit(8, str(tmp_path / "m")))
+    assert sorted(p.name for p in (tmp_path / "m").glob("trees-*")) == ["trees-00000", "trees-00001"]
+
+
+def test_first_tree_is_shrunk_like_the_others(planted):
+    m = train(planted, ["x"], "label", "row", 1, settings=QUICK)[0]["all"]
+    low, mean, high = planted.agg(F.min("label"), F.avg("label"), F.max("label")).first()
+    assert m.base == pytest.approx(mean, abs=1e-4)
+    assert np.abs(m.trees[0][2]).max() <= QUICK.rate * (high - low)
+
+
+def test_predictions_and_importance_equal_plain_scoring(planted):
+    features = ["x", "z", "dull"]
+    models, bins = train(planted, features, "label", "row", 10, settings=QUICK)
+    m = models["all"]
+    rows = sorted(predict(planted, {"p": m}, bins).collect(), key=lambda r: r.row)
+    columns = {c: np.array([r[c] for r in rows]) for c in [*features, "label", "p"]}
+    label = columns["label"]
+    assert np.mean((label - columns["p"]) ** 2) == pytest.approx(m.train_errors[-1], abs=1e-6)
+    found = {r.feature: r for r in permutation_importance(planted, m, bins, "label", "row", N, repeats=2, seed=4).collect()}
+    for i, f in enumerate(features):
+        drops = []
+        for r in range(2):
+            moved = dict(columns)
+            moved[f] = np.empty(N)
+            moved[f][shuffled_places(np.arange(N), N, f"{4 + r}:{f}")] = columns[f]
+            scores = m.scores(bins.codes([moved[c] for c in features]))
+            drops.append((np.sum((label - scores) ** 2) - np.sum((label - columns["p"]) ** 2)) / np.sum((label - label.mean()) ** 2))
+        assert found[f].mean_drop == pytest.approx(np.mean(drops), abs=1e-6) and found[f].std_drop == pytest.approx(np.std(drops), abs=1e-6)
+    assert found["dull"].mean_drop == 0 and found["x"].mean_drop > found["z"].mean_drop
+    splits = {r.feature: r.splits for r in split_counts(planted.sparkSession, m, bins).collect()}
+    assert splits["x"] > splits["dull"] == 0 and sum(splits.values()) == sum(int((t[0] >= 0).sum()) for t in m.trees)
+
+
+def test_retraining_without_the_signal_is_worse(planted):
+    features = ["x", "z"]
+    base, _ = cross_validate(planted, features, "label", "row", rounds=8, settings=QUICK)
+    rows = permutation_retrain(planted, base, {"x": ["x"], "z": ["z"], "x+z": ["x", "z"]}, features, "label", "row", N, repeats=2, rounds=8, settings=QUICK)
+    change = {r[0]: r[6] for r in rows}
+    assert change["x"] > 0.5 and change["x+z"] > 0.5 and abs(change["z"]) < 0.1
+    assert all(r[3] == r[2] - r[1] and r[6] == r[5] - r[4] for r in rows)
+
+
+def test_ranking_quality_counts_pairs(spark):
+    random = np.random.default_rng(2)
+    rows = [("a", float(s), bool(y)) for s, y in zip(random.integers(0, 9, 60), random.random(60) < 0.4)] + [("b", 0.5, False)]
+    out = {r.g: r for r in ranking_quality(spark.createDataFrame(rows, "g string, s double, y boolean"), "s", "y", "g").collect()}
+    yes, no = ([s for g, s, y in rows if g == "a" and y == kind] for kind in (True, False))
+    assert out["a"].auc == pytest.approx(np.mean([(a > b) + (a == b) / 2 for a in yes for b in no]))
+    assert out["b"].auc is None and out["b"].negatives == 1
+
+
+def test_model_folds_equal_assigned_folds(spark, odd_dir):
+    train_rows, test_rows = model.prepared_tables(spark, odd_dir)
+    columns = ["sessionId", "date", "row_index", "fold"]
+    assert sorted(train_rows.select(*columns).collect()) == sorted(prep.assign_folds(spark, odd_dir).select(*columns).collect())
+    assert test_rows.where("fold is not null").count() == 0
+
+
+def test_held_out_visitor_rmse_beats_train_mean(spark, small_dir):
+    train_rows, _ = model.prepared_tables(spark, small_dir)
+    models, bins = model.fold_models(spark, small_dir, 30)
+    scores = []
+    for i, m in enumerate(models.values()):
+        held = train_rows.where(F.col("fold") == i)
+        scored = predict(held, {"prediction": m.at_best()}, bins)
+        scores.append([visitor_rmse(t, "revenue").first()["rmse"] for t in (scored, held.withColumn("prediction", F.lit(m.base)))])
+    assert np.mean(scores, axis=0)[0] < np.mean(scores, axis=0)[1]
+
+
+def test_no_model_of_buying_sees_its_visitor(spark, small_dir):
+    """Visitors of one fold get other labels; only the models of the other folds may change."""
+    table = session_table(sessions(spark, small_dir), 3).persist()
+    turned = table.withColumn("label", F.when(F.col("fold") == 1, 1 - F.col("label")).otherwise(F.col("label")))
+    (models, bins), (others, _) = (fold_classifiers(t, 3, rounds=3) for t in (table, turned))
+    alike = {n: all((a == b).all() for a, b in zip(models[n].trees, others[n].trees)) for n in models}
+    assert alike == {"fold_0": False, "fold_1": True, "fold_2": False}
+    assert table.groupBy("fullVisitorId").agg(F.countDistinct("fold").alias("n")).where("n > 1").count() == 0
+    scored = out_of_fold(table, models, bins)
+    assert scored.count() == table.count() and scored.where("probability <= 0 or probability >= 1 or probability is null").count() == 0
+
+
+def test_forecast_ignores_later_sessions(spark):
+    cutoff = 1754000000 + 200 * DAY
+    money = {"visits": "1", "hits": "9", "pageviews": "8", "transactionRevenue": "5000000"}
+    rows = [visit_row(visitor=str(v), visit_id=v * 1000 + i, number=i + 1, start=1754000000 + (v * 7 + i * 31) % 290 * DAY, totals=money if (v + i) % 4 == 0 else None)
+            for v in range(150) for i in range(4)]
+    visits = valid_sessions(raw_frame(spark, rows)).persist()
+    changed = visits.withColumn("totals_transactionRevenue", F.when(F.col("visitStartTime") >= cutoff, F.lit(10**9)).otherwise(F.col("totals_transactionRevenue")))
+    known = visits.where(F.col("visitStartTime") < cutoff)
+    found = [sorted(forecast_revenue(t, cutoff, rounds=3).collect()) for t in (visits, changed, known)]
+    assert found[0] == found[1] == found[2]
+    assert len(found[0]) == known.select("fullVisitorId").distinct().count() and len({p for _, p in found[0]}) > 1
+    assert all(c + 92 * DAY <= cutoff for c in past_cutoffs(1754000000, cutoff))
+    assert {p for _, p in forecast_revenue(visits, 1754000000 + 40 * DAY, rounds=3).collect()} == {0.0}

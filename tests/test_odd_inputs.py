@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, visit_row
-from visitlens.modeling.boosting import regressor, truncated
 from visitlens.operators.approx import heavy_hitters
 from visitlens.operators.encode import build_dictionary, encode
 from visitlens.operators.ordering import exact_quantiles
@@ -30,7 +29,8 @@ def test_ad_clicks_are_read(spark):
             r["trafficSource_adwordsClickInfo_isVideoAd"]) == ('g"1', 2, False)
 
 
-@pytest.mark.parametrize("cell", ['{"hits": "1"} x', '{"hits": "1"}, {"hits": "2"}', "{'hits': '1'}", '[{"hits": "1"}]', '{"hits": "1', "", "null", "3"])
+@pytest.mark.parametrize("cell", ['{"hits": "1"} x', '{"hits": "1"}, {"hits": "2"}', "{'hits': '1'}", '{"hits": "1"}] x', '{"hits": "1"}} x', '{"hits": "1"}]', '{"hits": "1"}, "more": 2',
+                                  '[{"hits": "1"}]', '{"hits": "1', "", "null", "3"])
 def test_cells_that_are_no_single_object(spark, cell):
     rows = raw_frame(spark, [visit_row(totals=cell)])
     assert valid_sessions(rows).count() == 0
@@ -84,16 +84,3 @@ def test_quantiles_over_several_stretches_of_ranks(spark, monkeypatch):
 def test_heavy_hitters(spark):
     df = spark.range(20_000).select(F.when(F.col("id") % 10 < 3, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("value"))
     assert [(r["value"], abs(r["approx_count"] - 6000) <= 20) for r in heavy_hitters(df).collect()] == [("hot", True)]
-
-
-def test_cut_model_is_the_shorter_fit(spark, tmp_path):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressionModel
-
-    df = spark.range(400).selectExpr("double(id % 37) x", "double(id % 11) y", "double((id % 37) * (id % 11)) label")
-    df = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df).coalesce(1)
-    cut = truncated(regressor(6).fit(df), 3)
-    cut.save(str(tmp_path / "cut"))
-    short = [r["prediction"] for r in regressor(3).fit(df).transform(df).collect()]
-    for model in (cut, GBTRegressionModel.load(str(tmp_path / "cut"))):
-        assert [r["prediction"] for r in model.transform(df).collect()] == short

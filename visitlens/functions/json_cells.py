@@ -11,13 +11,20 @@ from visitlens.schemas import (
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
+#: A key that follows the cell while it is parsed; it is found only if the cell ended where its text ends.
+_END = "end of the cell"
+
+
 def parse_cell(cell: str) -> Column:
     """The parsed struct of one JSON cell, NULL when the text is not exactly one JSON
     object (cut off, an array, a bare value, text behind the object).
 
-    The cell is parsed as the only element of an array, which leaves no text out."""
-    inside = F.from_json(F.concat(F.lit("["), F.col(cell), F.lit("]")), T.ArrayType(cell_schema(cell)), _PARSE_OPTIONS)
-    parsed = F.flatten(F.filter(F.array(inside), lambda objects: F.size(objects) == 1))
+    The cell is parsed as the only element of an array that another key follows:
+    text behind the object breaks the array or hides that key."""
+    around = T.StructType([T.StructField("cells", T.ArrayType(cell_schema(cell))), T.StructField(_END, T.IntegerType())])
+    whole = F.from_json(F.concat(F.lit('{"cells":['), F.col(cell), F.lit(f'],"{_END}":1}}')), around, _PARSE_OPTIONS)
+    exact = F.filter(F.array(whole), lambda w: w[_END].isNotNull() & (F.size(w["cells"]) == 1))
+    parsed = F.flatten(F.transform(exact, lambda w: w["cells"]))
     if cell == "trafficSource":
         clicks = T.StructType([T.StructField(n, T.StringType()) for n in ADWORDS_LEAVES])
         parsed = F.transform(parsed, lambda p: F.when(p.isNotNull(), p.withField(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -39,16 +40,17 @@ def _offsets(spark, totals: list[tuple[int, int]], name: str) -> DataFrame:
 
 
 def global_index(df: DataFrame, order: list[Column], index_col: str = "row_index",
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Adds ``index_col``, the 0-based position of each row in ``order``.
 
-    ``order`` must be a total order for the result to be repeatable.
+    ``order`` must be a total order for the result to be repeatable.  With
+    ``keep``, only those columns are kept (and checkpointed) once the rows are sorted.
     """
     n = _partitions(df, num_partitions)
     placed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .select(*(keep or df.columns), F.monotonically_increasing_id().alias("_mid"))
     )
     placed = materialize(placed).withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS).cast("int"))
     totals = [(r["_pid"], r["n"]) for r in placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()]
@@ -101,34 +103,75 @@ def fold_of(index: Column, n: Column | int, k: int) -> Column:
     return F.when(index < big, F.floor(index / (q + 1))).otherwise(r + F.floor((index - big) / q)).cast("int")
 
 
-def assign_folds(df: DataFrame, order: list[Column], k: int = 5, num_partitions: int | None = None) -> DataFrame:
+def assign_folds(df: DataFrame, order: list[Column], k: int = 5, num_partitions: int | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
     """Adds ``row_index`` (position in ``order``) and ``fold`` (contiguous, unshuffled blocks)."""
-    indexed = global_index(df, order, "row_index", num_partitions)
+    indexed = global_index(df, order, "row_index", num_partitions, keep)
     total = indexed.count()
     return indexed.withColumn("fold", fold_of(F.col("row_index"), total, k))
 
 
+def _mixed(x: np.ndarray, key: int) -> np.ndarray:
+    """A hash of every number that changes with the key."""
+    x = x.astype(np.uint64) + np.uint64(key)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))) >> np.uint64(1)
+
+
+def shuffled_places(rows: np.ndarray, n: int, seed: str) -> np.ndarray:
+    """Where each of the row numbers 0 to n-1 goes: a seeded one-to-one mapping of these numbers.
+
+    A number is written as two digits, which take turns in being shifted by a hash
+    of the other; that can be undone, so no two numbers meet.  Places from n on
+    are mapped again until they lie below n.
+    """
+    keys = np.random.default_rng(list(seed.encode())).integers(0, 2**63, 6)
+    tens = int(np.ceil(np.sqrt(n)))
+    ones = -(-n // max(tens, 1))
+    out, left = rows.astype(np.int64), np.arange(len(rows))
+    while len(left):
+        high, low = np.divmod(out[left], ones)
+        for turn, key in enumerate(keys):
+            if turn % 2:
+                high = (high + (_mixed(low, int(key)) % np.uint64(tens)).astype(np.int64)) % tens
+            else:
+                low = (low + (_mixed(high, int(key)) % np.uint64(ones)).astype(np.int64)) % ones
+        out[left] = high * ones + low
+        left = left[out[left] >= n]
+    return out
+
+
+def shuffled_copies(df: DataFrame, index: str, n: int, copies: dict[str, tuple[str, str]]) -> DataFrame:
+    """``index`` and shuffled copies of columns: ``copies`` gives each new column its source and seed.
+
+    ``index`` numbers the rows from 0 to n-1.  Every value is sent to its new row
+    number, so nothing is sorted, and one exchange of narrow rows serves all copies.
+    """
+    def place(seed: str) -> Column:
+        return F.pandas_udf(lambda rows: pd.Series(shuffled_places(rows.to_numpy(), n, seed)), "long")(index)
+
+    nothing = {new: F.lit(None).cast(df.schema[old].dataType) for new, (old, _) in copies.items()}
+    sent = [F.struct(F.col(f"_to_{i}").alias(index), *[(F.col(old) if c == new else nothing[c]).alias(c) for c in copies])
+            for i, (new, (old, _)) in enumerate(copies.items())]
+    placed = df.select(index, *{old for old, _ in copies.values()}, *[place(seed).alias(f"_to_{i}") for i, (_, seed) in enumerate(copies.values())])
+    return placed.select(F.inline(F.array(*sent))).groupBy(index).agg(*[F.max(c).alias(c) for c in copies])
+
+
 def permute_columns(df: DataFrame, columns: list[str], key: list[str], seed: int,
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Replaces each named column by a seeded permutation of its own values.
 
-    Rows keep their other columns.  For a column c, rows are ranked once by
-    ``key`` and once by a hash of (seed, c, key); the row at hash rank i takes
-    the value of the row at key rank i.  The result depends only on the seed,
-    the column name and the data, not on partitioning, and different columns
-    are shuffled independently.  ``key`` must identify rows uniquely.
+    Rows keep their other columns.  Rows are numbered once, in the order of
+    ``key``, and each column's values move by their own one-to-one mapping of the
+    row numbers.  The result depends only on the seed, the column name and the
+    data, not on partitioning, and different columns are shuffled independently.
+    ``key`` must identify rows uniquely.  With ``keep``, only those columns are returned.
     """
-    keyed = global_index(df, [F.col(c).asc_nulls_first() for c in key], "_key_rank", num_partitions)
-    out = keyed
-    for c in columns:
-        h = F.xxhash64(F.lit(f"{seed}:{c}"), *[F.col(k) for k in key]).alias("_h")
-        ranks = global_index(keyed.select("_key_rank", h), [F.col("_h").asc(), F.col("_key_rank").asc()],
-                             "_hash_rank", num_partitions)
-        moved = ranks.join(
-            keyed.select(F.col("_key_rank").alias("_hash_rank"), F.col(c).alias("_v")), "_hash_rank"
-        ).select("_key_rank", "_v")
-        out = out.drop(c).join(moved, "_key_rank").withColumnRenamed("_v", c)
-    return out.select(*df.columns)
+    keep = keep or df.columns
+    numbered = global_index(df, [F.col(c).asc_nulls_first() for c in key], "_row", num_partitions, keep)
+    moved = shuffled_copies(numbered, "_row", numbered.count(), {c: (c, f"{seed}:{c}") for c in columns})
+    return numbered.drop(*columns).join(moved, "_row").select(*keep)
 
 
 def exact_quantiles(counted: DataFrame, group: str, value: str, weight: str, qs: list[float],

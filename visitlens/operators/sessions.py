@@ -19,6 +19,8 @@ from visitlens.functions.json_cells import (
 from visitlens.schemas import FLAT_COLUMNS, JSON_COLUMNS, SCALAR_COLUMNS
 
 _FP = ["_fp_a", "_fp_b"]
+#: Two hashes of the whole raw row: they find a flat session again among the raw rows.
+ROW_ID = ["row_a", "row_b"]
 
 
 def with_parsed_cells(raw: DataFrame) -> DataFrame:
@@ -49,17 +51,18 @@ def flatten_valid(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     return parsed.select(*[F.col(c) for c in SCALAR_COLUMNS], *flat_leaf_columns(), *json_fingerprint(), *extra)
 
 
-def valid_sessions(raw: DataFrame, exact: bool = False, keep_raw: bool = False) -> DataFrame:
+def valid_sessions(raw: DataFrame, exact: bool = False, keep_raw: bool = False, row_id: bool = False) -> DataFrame:
     """Distinct valid rows of a raw visit table, flattened.
 
     Rows that share a sessionId on different dates are different rows and all
     stay.  Columns: the flat sessions columns (see ``schemas.FLAT_COLUMNS``),
-    followed by the four raw JSON cells when ``keep_raw`` is set (for orders
-    defined on the raw row).
+    followed by ``ROW_ID`` when ``row_id`` is set, and by the four raw JSON cells
+    when ``keep_raw`` is set (for orders defined on the raw row).
     """
     flat = flatten_valid(raw, keep_raw=exact or keep_raw)
     keys = SCALAR_COLUMNS + (JSON_COLUMNS if exact else _FP)
-    return flat.dropDuplicates(keys).select(*FLAT_COLUMNS, *(JSON_COLUMNS if keep_raw else []))
+    hashes = [F.xxhash64(F.lit(name), *SCALAR_COLUMNS, *_FP).alias(name) for name in ROW_ID]
+    return flat.dropDuplicates(keys).select(*FLAT_COLUMNS, *(hashes if row_id else []), *(JSON_COLUMNS if keep_raw else []))
 
 
 def with_split(df: DataFrame, split: str) -> DataFrame:

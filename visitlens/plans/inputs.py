@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitlens.operators.sessions import valid_sessions, with_split
 from visitlens.runtime import file_signature, path_exists, shared_root, write_once
-from visitlens.schemas import FLAT_COLUMNS
+from visitlens.schemas import FLAT_COLUMNS, JSON_COLUMNS
 from visitlens.sources.tables import SPLITS, csv_path, read_sessions, table_path
 
 #: Bumped when the flat sessions change meaning, so older stored tables are not read.
-FLAT_VERSION = 3
+FLAT_VERSION = 4
+
+#: Order that defines row positions of train sessions (the raw row, as columns in this order).
+ROW_ORDER = ["visitStartTime", "sessionId", "date", *JSON_COLUMNS,
+             "fullVisitorId", "visitId", "visitNumber", "channelGrouping", "socialEngagementType"]
 
 
 def input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> list:
@@ -30,22 +34,30 @@ def input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> lis
     return [[path, file_signature(spark, path)] for name in names for path in (table_path(data_dir, name), csv_path(data_dir, name))]
 
 
+def kept_path(spark: SparkSession, kind: str, *parts) -> str:
+    """Where something made from the given inputs and settings is kept, to be found again by later runs."""
+    return f"{shared_root(spark)}/visitlens-{kind}/{hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()[:20]}"
+
+
+def written_once(spark: SparkSession, path: str, make) -> str:
+    """The path of a table partitioned by split, which ``make()`` gives if it isn't there yet."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_once(spark, path, lambda staging: make().write.partitionBy("split").parquet(staging))
+    return path
+
+
 def flat_sessions_table(spark: SparkSession, data_dir: str) -> str:
     """Path of the stored flat sessions of ``data_dir``, writing it first if needed."""
-    key = json.dumps([FLAT_VERSION, input_signature(spark, data_dir, [f"sessions_{s}" for s in SPLITS])], default=str)
-    final = f"{shared_root(spark)}/visitlens-flat/{hashlib.sha256(key.encode()).hexdigest()[:20]}"
-    if path_exists(spark, f"{final}/_SUCCESS"):
-        return final
+    def make() -> DataFrame:
+        splits = [with_split(valid_sessions(read_sessions(spark, data_dir, split), row_id=True), split) for split in SPLITS]
+        return splits[0].unionByName(splits[1])
+
+    return written_once(spark, kept_path(spark, "flat", FLAT_VERSION, input_signature(spark, data_dir, [f"sessions_{s}" for s in SPLITS])), make)
 
-    def write(path: str) -> None:
-        flat = None
-        for split in SPLITS:
-            s = with_split(valid_sessions(read_sessions(spark, data_dir, split)), split)
-            flat = s if flat is None else flat.unionByName(s)
-        flat.write.partitionBy("split").parquet(path)
 
-    write_once(spark, final, write)
-    return final
+def raw_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train sessions with their raw JSON cells, for orders that are defined on the raw row."""
+    return valid_sessions(read_sessions(spark, data_dir, "train"), keep_raw=True, row_id=True)
 
 
 def sessions(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
@@ -54,7 +66,7 @@ def sessions(spark: SparkSession, data_dir: str, split: str = "train") -> DataFr
     return stored.where(F.col("split") == split).select(*FLAT_COLUMNS)
 
 
-def both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid flat sessions of train and test, with a split column."""
+def both_splits(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Distinct valid flat sessions of train and test, with a split column and, if named, those of ``ROW_ID``."""
     stored = spark.read.parquet(flat_sessions_table(spark, data_dir))
-    return stored.select("split", *FLAT_COLUMNS)
+    return stored.select("split", *FLAT_COLUMNS, *extra)

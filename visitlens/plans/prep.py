@@ -9,17 +9,11 @@ from visitlens.operators import clean as CL
 from visitlens.operators import correlation as CO
 from visitlens.operators import encode as EN
 from visitlens.operators.ordering import assign_folds as assign_folds_op, permute_columns as permute_op
-from visitlens.operators.sessions import valid_sessions, with_split
-from visitlens.plans.inputs import both_splits, sessions
+from visitlens.operators.sessions import with_split
+from visitlens.plans.inputs import ROW_ORDER, both_splits, raw_train_rows, sessions
 from visitlens.plans.sql_common import TRAIN, valid_sessions_cte
 from visitlens.runtime import written
 from visitlens.schemas import JSON_COLUMNS, SCALAR_COLUMNS
-from visitlens.sources.tables import read_sessions
-
-#: Order that defines row positions of train sessions (the raw row, as columns in this order).
-ROW_ORDER = ["visitStartTime", "sessionId", "date", *JSON_COLUMNS,
-             "fullVisitorId", "visitId", "visitNumber", "channelGrouping", "socialEngagementType"]
-
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared code table of the 24 category and identifier columns."""
@@ -80,15 +74,10 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(cleaned.select(*[c for c in CLEAN_COLUMNS if c in cleaned.columns]), "clean-sessions")
 
 
-def train_rows_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_sessions(read_sessions(spark, data_dir, "train"), keep_raw=True)
-
-
 def assign_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five contiguous folds of train sessions in raw-row order."""
-    rows = train_rows_with_raw(spark, data_dir)
-    folded = assign_folds_op(rows, [F.col(c).asc() for c in ROW_ORDER], k)
-    return folded.select("sessionId", "date", "row_index", "fold")
+    rows = raw_train_rows(spark, data_dir)
+    return assign_folds_op(rows, [F.col(c).asc() for c in ROW_ORDER], k, keep=["sessionId", "date"])
 
 
 PERMUTED_COLUMNS = ["totals_hits", "totals_pageviews", "visitNumber"]
@@ -97,9 +86,8 @@ PERMUTED_COLUMNS = ["totals_hits", "totals_pageviews", "visitNumber"]
 def permute_columns(spark: SparkSession, data_dir: str, columns: list[str] = PERMUTED_COLUMNS,
                     seed: int = 1) -> DataFrame:
     """Train sessions with the named columns shuffled independently, reproducibly by seed."""
-    rows = train_rows_with_raw(spark, data_dir)
-    shuffled = permute_op(rows, columns, ROW_ORDER, seed)
-    return shuffled.select("sessionId", "date", "totals_hits", "totals_pageviews", "visitNumber")
+    rows = raw_train_rows(spark, data_dir)
+    return permute_op(rows, columns, ROW_ORDER, seed, keep=["sessionId", "date", "totals_hits", "totals_pageviews", "visitNumber"])
 
 
 CORRELATION_COLUMNS = [
