@@ -49,7 +49,7 @@ def test_export_line_with_a_missing_field_is_reported(spark, tmp_path):
     path.write_text('# report\n\nClient Id,Sessions,Avg. Session Duration,Bounce Rate,Revenue,Transactions,Goal Conversion Rate\n'
                     '1.2,"1,024",00:00:10,5%,$1,0,0%\n3.4,7,00:00:10,5%,$1,0\n')
     assert [r["sessions"] for r in read_export_csv(spark, str(path)).collect()] == ["1,024"]
-    assert [r["value"] for r in export_csv_leftovers(spark, str(path)).collect()] == ["# report", "3.4,7,00:00:10,5%,$1,0"]
+    assert [r["value"] for r in export_csv_leftovers(spark, str(path)).orderBy("line").collect()] == ["# report", "3.4,7,00:00:10,5%,$1,0"]
 
 
 def test_sessions_from_csv_files(spark, tmp_path):

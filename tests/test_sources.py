@@ -42,3 +42,36 @@ def test_changed_files_have_another_signature(spark, tmp_path):
     before = file_signature(spark, f"file://{path.parent}")
     path.write_text("ab")
     assert len(before) == 1 and file_signature(spark, f"file://{path.parent}") != before
+
+
+def test_records_span_lines_and_blocks(spark, tmp_path):
+    """Files in tiny blocks, with line breaks, quotes and odd lines made up for the test."""
+    import csv
+    import random
+
+    from visitlens.sources.tables import export_csv_leftovers
+
+    head = ["Client Id", "Sessions", "Avg. Session Duration", "Bounce Rate", "Revenue", "Transactions", "Goal Conversion Rate"]
+    rnd, want, odd = random.Random(3), [], []
+    pieces = ["1.2", "a,b", 'say "hi"', "two\nlines", "\n", " blank ", "back\\slash", "é", '"', "x\r\ny"]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as f:
+            f.write('Report, with "one quote\n\n1,2,3,4,5,6,7\n')
+            out = csv.writer(f, lineterminator="\n" if name == "a.csv" else "\r\n")
+            out.writerow(head)
+            for i in range(60):
+                row = [rnd.choice(pieces) for _ in range(7)]
+                if i % 20 == 7:
+                    out.writerow(row[:6])
+                    odd.append(name)
+                else:
+                    out.writerow(row)
+                    want.append(tuple(row))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+    session.conf.set("spark.sql.files.openCostInBytes", "1b")
+    for reader in (spark, session):
+        assert sorted(map(tuple, read_export_csv(reader, str(tmp_path)).collect())) == sorted(want)
+        left = export_csv_leftovers(reader, str(tmp_path)).collect()
+        assert sorted(r.file.rsplit("/", 1)[1] for r in left if r.kind == "record") == odd
+        assert sorted(r.value for r in left if r.kind == "preamble") == ["1,2,3,4,5,6,7"] * 2 + ['Report, with "one quote'] * 2

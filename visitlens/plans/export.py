@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitlens.operators import export as X
 from visitlens.operators.audits import repeated_rows, split_sessions as split_sessions_op
 from visitlens.plans.inputs import both_splits, sessions
 from visitlens.plans.sql_common import TRAIN, valid_sessions_cte
-from visitlens.runtime import written
-from visitlens.sources.tables import SPLITS, read_export, read_sessions
+from visitlens.runtime import new_run_dir, written
+from visitlens.sources.csv_records import RECORD
+from visitlens.sources.tables import SPLITS, csv_path, export_records, exports_of_records, leftovers, read_export, read_sessions
 
 
 def typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,24 @@ def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(typed_exports(spark, data_dir), "export")
 
 
+def load_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed export rows of ``export_train.csv`` and ``export_test.csv`` (files, or folders of files) in ``data_dir``.
+
+    Writes to ``out_dir`` (a new folder by default) the ``export`` table, the
+    ``odd_lines`` that gave no row, with their file, and a ``report`` of lines read, kept and set aside per split."""
+    out_dir = out_dir or new_run_dir(spark, "export-csv")
+    typed, odd, counts = [], [], []
+    for split in SPLITS:
+        records = written(export_records(spark, csv_path(data_dir, f"export_{split}")), "export-records")
+        typed.append(X.typed_export(exports_of_records(records), split))
+        odd.append(leftovers(records).where("kind = 'record'").select(F.lit(split).alias("split"), "file", "line", "value"))
+        counts.append(records.where(F.col("kind") == RECORD).agg(F.lit(split).alias("split"), F.count("*").alias("lines_read"), F.count_if("fits").alias("kept"),
+                                                                 F.count_if(~F.col("fits")).alias("set_aside")))
+    for name, (train, test) in {"export": typed, "odd_lines": odd, "report": counts}.items():
+        train.unionByName(test).write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/export")
+
+
 def export_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.duplicate_keys(typed_exports(spark, data_dir)).select("split", "visitId", "rows", "distinct_rows")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from visitlens.runtime import path_exists
 from visitlens.schemas import EXPORT_RAW, SESSIONS_RAW
+from visitlens.sources.csv_records import PREAMBLE, csv_fields, csv_records
 
 SPLITS = ("train", "test")
 
@@ -61,46 +62,50 @@ def read_export(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return spark.read.schema(EXPORT_RAW).parquet(table_path(data_dir, name))
 
 
-def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV of visit rows whose JSON cells are quoted with doubled quotes.
+def session_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of visit CSV files, with whether they fit their file's header; see ``csv_fields``.
+    All files have as many columns as the first, in any order."""
+    return csv_fields(csv_records(spark, path), len(spark.read.option("escape", '"').csv(path).columns))
 
-    Columns are found by their header, in any order, and read as text before they
-    are cast, so the visitor id keeps its leading zeros; ``escape='"'`` keeps the
-    doubled quotes of the JSON cells intact.  A column without header is NULL.
-    """
-    text = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    found = set(text.columns)
-    return text.select(*[(F.col(f.name) if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in SESSIONS_RAW])
 
+def sessions_of_records(records: DataFrame) -> DataFrame:
+    """Visit rows of the records that fit their header.  Columns are found by name, in any
+    order, and an empty field is empty text; a column without header is NULL."""
+    def column(field) -> Column:
+        at = F.array_position("names", F.lit(field.name))
+        return F.when(at > 0, F.coalesce(F.get("fields", (at - 1).cast("int")), F.lit(""))).try_cast(field.dataType).alias(field.name)
 
-def _is_export_row(header_prefix: str) -> Column:
-    outside_quotes = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    fields = F.size(F.split(F.col("value"), outside_quotes))
-    return ~F.col("value").startswith(header_prefix) & (fields == len(EXPORT_RAW.fields))
+    return records.where("fits").select(*[column(f) for f in SESSIONS_RAW])
 
 
-def export_csv_leftovers(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
-    """Lines of an export CSV (``value``) that are read as no row: the preamble, and
-    rows with a missing or extra field."""
-    header_or_blank = F.col("value").startswith(header_prefix) | (F.trim("value") == "")
-    return spark.read.text(path).where(~_is_export_row(header_prefix) & ~header_or_blank)
+def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Visit rows of headed CSV files; fields may hold line breaks and doubled quotes."""
+    return sessions_of_records(session_records(spark, path))
+
+
+def export_records(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
+    """Records of export CSV files, whose header follows a few lines of any text; see ``csv_fields``."""
+    return csv_fields(csv_records(spark, path, header_prefix), len(EXPORT_RAW))
+
+
+def exports_of_records(records: DataFrame) -> DataFrame:
+    """Export rows of the records with exactly seven fields, all text, under the export's snake-case names;
+    an empty measure is NULL, an empty client id is empty text."""
+    fields = [F.get("fields", F.lit(i)).alias(f.name) for i, f in enumerate(EXPORT_RAW)]
+    return records.where("fits").select(*fields).fillna("", ["client_id"])
 
 
 def read_export_csv(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
-    """An export CSV whose header follows a few preamble lines (some blank).
+    """Export rows of CSV files with a preamble."""
+    return exports_of_records(export_records(spark, path, header_prefix))
 
-    The preamble is recognised by content rather than by a line count: a line is
-    a data row when it holds exactly as many comma-separated fields (commas in
-    quotes excluded) as the export has columns and is not the header; see
-    ``export_csv_leftovers`` for the others.  Fields stay text and take the
-    export's snake-case names.
-    """
-    data = spark.read.text(path).where(_is_export_row(header_prefix))
-    ddl = ", ".join(f"{f.name} STRING" for f in EXPORT_RAW.fields)
-    return data.select(F.from_csv(F.col("value"), ddl, {"escape": '"'}).alias("r")).select("r.*")
+
+def leftovers(records: DataFrame) -> DataFrame:
+    """What gave no row: ``file``, ``line``, ``kind`` (preamble or record) and the text as ``value``."""
+    kind = F.when(F.col("kind") == PREAMBLE, "preamble").otherwise("record")
+    return records.where("not fits").select("file", "line", kind.alias("kind"), F.col("text").alias("value"))
+
+
+def export_csv_leftovers(spark: SparkSession, path: str, header_prefix: str = "Client Id") -> DataFrame:
+    """Lines of export CSV files that are read as no row: the preamble, and records with a missing or extra field."""
+    return leftovers(export_records(spark, path, header_prefix))
