@@ -17,8 +17,8 @@ Equal sets are joined as one.  Groups are the connected components of the
 links; only links that connect are passed on, not all pairs.
 
 Null and empty texts have no shingles and link with nothing; shorter texts than
-a shingle are one shingle.  Rows with the same identifier count as one document
-with the links of all of them; rows without identifier get no group.  An empty
+a shingle are one shingle.  Rows that repeat an identifier are grouped each by
+their own text; rows without identifier get no group.  An empty
 table gives an empty table; other columns are ignored.
 """
 
@@ -35,8 +35,8 @@ from visitlens.llm.components import connected
 from visitlens.llm.storage import stored
 from visitlens.llm.word_hashes import chunks, mix, shingles
 
-#: Frequent shingles remembered for the order; others count as rare.
-FREQUENT = 1_000_000
+#: Shingles are ordered by how often the 2**BUCKET_BITS groups of their hashes occur.
+BUCKET_BITS = 20
 #: Bits of the filter that names the texts with a neighbour.
 FILTER_BITS = 1 << 24
 #: First shingles that similar sets share at least, if they have as many; texts
@@ -44,6 +44,8 @@ FILTER_BITS = 1 << 24
 SHARED, FEW = 4, 24
 #: Texts of a region in one task, and of a cell whose texts are all compared.
 BLOCK, CELL = 3000, 200
+#: Shingles counted at a time when sets are compared, which bounds the memory of a task.
+COLUMNS = 50_000
 
 
 def distinct_shingles(texts: list[str | None], k: int) -> Iterator[np.ndarray]:
@@ -59,16 +61,20 @@ def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> n
 def shared_counts(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections, through the shingles that both sides have."""
     left, right = np.concatenate(sets), np.concatenate(others)
-    words = np.intersect1d(left, right)
+    common = np.intersect1d(left, right)
 
-    def table(part: list[np.ndarray], flat: np.ndarray) -> np.ndarray:
+    def table(part: list[np.ndarray], flat: np.ndarray, words: np.ndarray) -> np.ndarray:
         out = np.zeros((len(part), len(words)), np.float32)
         at = np.minimum(np.searchsorted(words, flat), max(len(words) - 1, 0))
         hit = words[at] == flat if len(words) else np.zeros(len(flat), bool)
         out[np.repeat(np.arange(len(part)), [len(s) for s in part])[hit], at[hit]] = 1
         return out
 
-    return np.rint(table(sets, left) @ table(others, right).T).astype(np.int64)
+    total = np.zeros((len(sets), len(others)), np.int64)
+    for start in range(0, len(common), COLUMNS):
+        words = common[start:start + COLUMNS]
+        total += np.rint(table(sets, left, words) @ table(others, right, words).T).astype(np.int64)
+    return total
 
 
 def region_links(sets: list[np.ndarray], percent: int, seed: int = 0) -> Iterator[tuple[int, int]]:
@@ -102,10 +108,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     kind = docs.schema[id_col].dataType
     bit = F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS)).cast("int")
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), bit.alias("bit"))
-    frequent = rows.select("text").mapInPandas(_repeated(k), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = frequent.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
-    order = top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order = tuple(part[np.argsort(order[0])] for part in order)
+    bucket = F.shiftrightunsigned("shingle", 64 - BUCKET_BITS).cast("int").alias("bucket")
+    frequent = rows.select("text").mapInPandas(_repeated(k), "shingle long, n long").groupBy(bucket).agg(F.sum("n").alias("n")).toArrow()
+    order = np.zeros(1 << BUCKET_BITS, np.int64)
+    order[frequent["bucket"].to_numpy()] = frequent["n"].to_numpy()
 
     marked = stored(rows.mapInPandas(_marks(k, percent, order), "id string, bit int, n int, same long, also long, first array<long>"), "marks")
     same = ["n", "same", "also"]
@@ -171,14 +177,10 @@ def _repeated(k: int):
     return run
 
 
-def _marks(k: int, percent: int, order: tuple[np.ndarray, np.ndarray]):
-    """Size, identity and first shingles of every set."""
-    known, counts = order
-
+def _marks(k: int, percent: int, order: np.ndarray):
+    """Size, identity and first shingles of every set; ``order`` has the count of each group of shingles."""
     def first(found: np.ndarray) -> np.ndarray:
-        if len(known):
-            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            found = found[np.argsort(np.where(known[at] == found, counts[at], 0), kind="stable")]
+        found = found[np.argsort(order[found >> np.uint64(64 - BUCKET_BITS)], kind="stable")]
         return found[:len(found) - -(-percent * len(found) // 100) + SHARED].view(np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
