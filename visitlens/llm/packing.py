@@ -29,28 +29,35 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.storage import stored
 
-#: Letters, perhaps with a mark behind them.
-PLAIN = re.compile(r"([A-Za-z]+)([.,!]*)")
+#: Letters, perhaps with marks behind them.
+PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:#*$%&|<>()-]*)")
 #: Partitions whose open windows are packed together in one task.
 MERGED = 64
 
 
 class WordTokens(dict):
-    """Packed tokens of words; white space separates words and has no tokens."""
+    """Packed tokens of recent words; white space separates words and has no tokens.
 
-    def __init__(self, path: str, entries: int = 1_500_000):
+    Once there are ``entries`` words they become the older half, from which words
+    that come again are taken over; all others are forgotten with the next change.
+    """
+
+    def __init__(self, path: str, entries: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.entries = entries
+        self.entries, self.older = entries, {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.gap, self.gap_id = next(((t.content, i) for i, t in special.items() if t.special), (None, -1))
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 256):
             split = [t.replace("\n", " ").split(" ") for t in texts[at:at + 256]]
             if len(self) > self.entries:
+                self.older = self.copy()
                 self.clear()
             found = [[*map(self.get, words)] for words in split]
             new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
@@ -60,11 +67,22 @@ class WordTokens(dict):
                 yield b"".join([self[w] for w in words] if None in ids else ids)
 
     def learn(self, words: set[str]) -> None:
-        """Plain letters are looked up in lower case and apart from the mark behind
-        them, since the vocabulary knows no upper case and splits them there."""
-        parts = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in words}
-        new = [*{p for part in parts.values() for p in part if p not in self}]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        """Letters are looked up apart from the marks behind them, since the vocabulary
+        splits there, and ASCII ones in lower case, as it knows no upper case.  All new parts are
+        encoded in one text with a special token between them, which no other token crosses."""
+        known = {w: self.older[w] for w in words if w in self.older}
+        self.update(known)
+        parts = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in words if w not in known}
+        new = {p for part in parts.values() for p in part if p not in self}
+        apart = [p for p in new if self.gap is None or "<|" in p]
+        joined = [*new.difference(apart)]
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast([self.gap.join(joined)], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for part, end in zip(joined, [*(4 * np.flatnonzero(ids == self.gap_id)).tolist(), len(data)], strict=True):
+                self[part] = data[start:end]
+                start = end + 4
+        for part, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
             self[part] = array("I", found.ids).tobytes()
         for word, part in parts.items():
             self[word] = b"".join([self[p] for p in part])
@@ -126,6 +144,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
     schema = ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names)
     end = np.array([end_token], "<u4").tobytes()
 
+    def closed(held: dict[int, list[list]], windows: OpenWindows) -> pd.DataFrame:
+        """Takes out the pieces of windows that are full."""
+        return pd.DataFrame([row for w in [w for w in held if w not in windows.fill] for row in held.pop(w)], columns=names)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, windows = _words(tokenizer_path), None
         held: dict[int, list[list]] = {}  # pieces by window, until it is closed
@@ -142,8 +164,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
                     row = [key, start, length, zlib.crc32(piece), total, window, offset, part, True]
                     held.setdefault(window, []).append(row + [np.frombuffer(piece, "<u4").astype("i4")] * with_ids)
                     start += length
-            done = [w for w in held if w not in windows.fill]
-            yield pd.DataFrame([row for w in done for row in held.pop(w)], columns=names)
+                if len(held) > 4 * open_windows:
+                    yield closed(held, windows)
+            yield closed(held, windows)
         yield pd.DataFrame([row for rows in held.values() for row in rows], columns=names).assign(closed=False)
 
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("part"))
