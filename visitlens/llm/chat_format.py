@@ -91,7 +91,7 @@ def render(turns: list[dict], before: int, after: int, last: bool) -> tuple[str,
             out.append("\n")
         for i, name in enumerate([*gap, role] if action == "turn" else []):
             out.append(("<|im_end|>\n" if state != START or i else "") + f"<|im_start|>{ROLES[name]}\n")
-        out.append(turn["text"] or "")
+        out.append((turn["text"] or "").replace("<|im_", "<| im_"))  # a text can't begin or end a turn
         actions.append(action + "+empty" * len(gap) + ("" if turn["role"] == ROLES[role] else f">{ROLES[role]}"))
     return "".join(out) + "<|im_end|>\n" * last, cost[after], actions
 

@@ -122,7 +122,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     at = F.flatten(F.col("starts.at"))
     join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
-        F.col("id").alias(id_col), "n_words", F.coalesce(F.size(at), F.lit(0)).cast("long").alias("n_base"),
+        F.col("id").alias(id_col), "n_words", F.when(at.isNull(), 0).otherwise(F.size(at)).cast("long").alias("n_base"),
         F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"),
         join(base).alias("base_labels"), join(F.concat(base, more)).alias("labels"),
         F.when(F.size(at) > 0, 1.0).otherwise(F.coalesce(F.array_max("scores.score"), F.lit(0.0))).alias("score"))
