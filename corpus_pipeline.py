@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import line_dedup, near_duplicates, packing, quality_rules, secret_scan
-from visitlens.llm.storage import stored
+from visitlens.llm.storage import Steps
 
 
 def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,8 +48,11 @@ STAGES = [("quality rules", quality), ("line dedup", shared_lines), ("near dupli
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    """All stages over ``documents``; a stage's table is deleted once the next one is written.
+
+    Null and empty texts, and repeated rows, are treated as each stage's operator
+    says; an empty table gives an empty one, and columns other than those of ``documents`` are carried along."""
+    docs, steps = spark.read.parquet(f"{sf_dir}/documents.parquet"), Steps(spark, "corpus")
+    for _, stage in STAGES[:-1]:
+        docs = steps.store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
