@@ -169,7 +169,7 @@ def _repeated(k: int):
             for one in distinct_shingles(batch["text"].tolist(), k):
                 held.append(one)
                 size += len(one)
-                if size > 8_000_000:
+                if size > 4_000_000:
                     yield counted()
                     held, size = [], 0
         yield counted()
@@ -199,8 +199,10 @@ def _sets(k: int, filled: np.ndarray):
         for batch in batches:
             bit = batch["bit"].to_numpy()
             batch = batch[((filled[bit >> 3] >> (bit & 7)) & 1).astype(bool) & batch["id"].notna().to_numpy()]
-            found = [s.view(np.int64) for s in distinct_shingles(batch["text"].tolist(), k)]
-            yield pd.DataFrame({"one": batch["id"].astype(object), "shingles": pd.Series(found, batch.index, object)})
+            for start in range(0, len(batch), 500):  # few at a time, as sets are larger than texts
+                some = batch.iloc[start:start + 500]
+                found = [s.view(np.int64) for s in distinct_shingles(some["text"].tolist(), k)]
+                yield pd.DataFrame({"one": some["id"].astype(object), "shingles": pd.Series(found, some.index, object)})
 
     return run
 

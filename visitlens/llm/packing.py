@@ -167,6 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
                 if len(held) > 4 * open_windows:
                     yield closed(held, windows)
             yield closed(held, windows)
+        tokens.older = {}  # the worker may go on to other work
         yield pd.DataFrame([row for rows in held.values() for row in rows], columns=names).assign(closed=False)
 
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("part"))
