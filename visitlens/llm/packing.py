@@ -42,7 +42,7 @@ class WordTokens(dict):
     that come again are taken over; all others are forgotten with the next change.
     """
 
-    def __init__(self, path: str, entries: int = 250_000):
+    def __init__(self, path: str, entries: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
