@@ -5,7 +5,9 @@ hexadecimal strings.  Beyond them, a value that stands where a credential would
 (``password is ...``, ``Authorization: ...``) is split into the segments an
 attacker would guess with least effort: words of the text around such values, dates,
 repeats, keyboard walks and plain characters.  If the cheapest split still
-takes 10**``min_guesses`` guesses, the value is reported as ``guess``.
+takes 10**``min_guesses`` guesses, the value is reported as ``guess``.  Where no colon or
+equals sign assigns the value, words that can be read are taken for the rest of a
+sentence (``keep the password confidential``).
 
 Null and empty texts have no spans.  Rows and all other columns stay as they
 are; a column that has the name of the result is replaced.
@@ -13,6 +15,7 @@ are; a column that has the name of the result is replaced.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 
@@ -31,7 +34,12 @@ HINTS = ("pass", "pwd", "secret", "token", "credential", "authorization", "beare
 
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,8}?)\1+")
+#: What can be read in a sentence: parts in lower, upper or title case, with marks behind
+#: them, and no run of letters that can't be spoken.
+READABLE = re.compile(r"""(?:(?:[^\W\d_A-Z]{1,20}|[A-Z][^\W\d_A-Z]{1,19}|[A-Z]{1,20})(?:[-/'\u2019.,!?;:)\]*]+|$))+""")
+UNSPOKEN = re.compile(r"(?i)[bcdfghjklmnpqrstvwxz]{5}")
+#: Longest part whose repetition is looked for.
+LONGEST_REPEATED = 8
 WORD = re.compile(r"[^\W\d_]{3,}")
 #: Longest word looked up; log10 of the guesses for a date, and for one more segment.
 LONGEST, DATE_COST, JOINT = 24, math.log10(366 * 200), math.log10(2)
@@ -50,13 +58,25 @@ def walk_length(value: str, at: int) -> int:
     return 1
 
 
+def repeats(value: str) -> list[tuple[int, int]]:
+    """For each place the shortest part that is repeated from there on, and how often it comes; (0, 0) if none."""
+    out, n = [(0, 0)] * len(value), len(value)
+    for size in range(min(LONGEST_REPEATED, n // 2), 0, -1):
+        alike = 0  # places from here on that equal the one ``size`` further
+        for i in range(n - size - 1, -1, -1):
+            alike = alike + 1 if value[i] == value[i + size] else 0
+            if alike >= size:
+                out[i] = size, alike // size + 1
+    return out
+
+
 def guess_cost(value: str, words: set[str]) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
     low, n = value.lower(), len(value)
     kinds = [(str.isdigit, 10), (str.islower, 26), (str.isupper, 26)]
     alphabet = sum(size for test, size in kinds if any(map(test, value))) + 33 * any(not c.isalnum() for c in value)
     char, word_cost = math.log10(max(alphabet, 10)), math.log10(len(words) + 1000)
-    cost = [0.0] + [math.inf] * n
+    cost, repeated = [0.0] + [math.inf] * n, repeats(value)
     for i in range(n):
         def reach(end: int, price: float) -> None:
             cost[end] = min(cost[end], cost[i] + price)
@@ -69,8 +89,9 @@ def guess_cost(value: str, words: set[str]) -> float:
             reach(i + steps, math.log10(4 * 10 * 2 * steps) + JOINT)
         if found := DATE.match(value, i):
             reach(found.end(), DATE_COST + JOINT)
-        if found := REPEAT.match(value, i):
-            reach(found.end(), char * len(found[1]) + math.log10(len(found[0]) / len(found[1])) + JOINT)
+        size, times = repeated[i]
+        if size:
+            reach(i + size * times, char * size + math.log10(times) + JOINT)
     return cost[n]
 
 
@@ -82,13 +103,18 @@ def find_spans(text: str, min_guesses: float) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        taken, words, found = sorted((a, b) for _, a, b in spans), None, list(CONTEXT.finditer(text))
+        taken, words, found = [], None, list(CONTEXT.finditer(text))
+        for a, b in sorted((a, b) for _, a, b in spans):
+            if taken and a <= taken[-1][1]:
+                taken[-1] = taken[-1][0], max(b, taken[-1][1])
+            else:
+                taken.append((a, b))
+        assigned = {m.span(1) for m in found if not {":", "="}.isdisjoint(text[m.end():m.start(1)])}
         for a, b in sorted({m.span(1) for m in found}):
-            open_from = a
-            for x, y in taken:
-                if x <= open_from < y:
-                    open_from = y
-            if open_from >= b:  # the patterns cover all of it
+            before = bisect.bisect(taken, a, key=lambda span: span[0]) - 1
+            if before >= 0 and taken[before][1] >= b:  # the patterns cover all of it
+                continue
+            if (a, b) not in assigned and READABLE.fullmatch(text, a, b) and not UNSPOKEN.search(text, a, b):
                 continue
             if words is None:
                 rest = redact(text, [("guess", *m.span(1)) for m in found], " ")
