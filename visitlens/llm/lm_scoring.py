@@ -31,7 +31,7 @@ from visitlens.llm.word_hashes import chunks
 #: Stands for the end of a text among the hashes of words.
 END_WORD = np.uint64(0xE0D)
 #: Bytes of text in a block.
-BLOCK = 1 << 24
+BLOCK = 1 << 23
 #: Runs in a part of the context tree, about.
 PART = 250_000
 
