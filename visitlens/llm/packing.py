@@ -42,7 +42,7 @@ class WordTokens(dict):
     that come again are taken over; all others are forgotten with the next change.
     """
 
-    def __init__(self, path: str, entries: int = 1_000_000):
+    def __init__(self, path: str, entries: int):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -89,9 +89,9 @@ class WordTokens(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _words(path: str) -> WordTokens:
+def _words(path: str, entries: int) -> WordTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    return WordTokens(path)
+    return WordTokens(path, entries)
 
 
 class OpenWindows:
@@ -130,14 +130,15 @@ class OpenWindows:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_token: int = 1, open_windows: int = 64,
-                   slack: int = 16, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
+                   slack: int = 16, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True, words: int = 1_000_000) -> DataFrame:
     """One row per piece of a document.
 
     ``id_col``, ``start`` and ``length`` name the piece within the document's
     tokens (``doc_tokens`` of them, with the end token), ``sequence_id`` and
     ``offset`` its place; ``ids_crc32`` is the checksum of its tokens as
     little-endian unsigned 32-bit numbers, and ``ids`` are the tokens
-    themselves, unless ``with_ids`` is false.
+    themselves, unless ``with_ids`` is false.  A task remembers the tokens of some
+    ``words`` to twice as many recent words, about 200 bytes each; fewer take more time.
     """
     names = ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "part", "closed"] + ["ids"] * with_ids
     kinds = {"key": "string", "part": "int", "closed": "boolean", "ids": "array<int>"}
@@ -149,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
         return pd.DataFrame([row for w in [w for w in held if w not in windows.fill] for row in held.pop(w)], columns=names)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, windows = _words(tokenizer_path), None
+        tokens, windows = _words(tokenizer_path, words), None
         held: dict[int, list[list]] = {}  # pieces by window, until it is closed
         for batch in batches:
             if not len(batch):
