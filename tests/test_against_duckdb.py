@@ -21,7 +21,8 @@ CASES = [
     (export, "export_match_audit"), (export, "repeated_session_rows"), (export, "split_sessions"),
     (prep, "label_dictionary"), (prep, "clean_sessions"), (prep, "assign_folds"), (prep, "correlation_matrix"),
     (prep, "train_test_drift"), (visits, "visitor_channel_paths"), (visits, "channel_attribution"), (visits, "weekly_returning_share"),
-    (visits, "visitor_cohort_retention"), (visits, "export_measure_drift"), (model, "visitor_prediction_rollup"), (model, "visitor_rmse"),
+    (visits, "visitor_cohort_retention"), (visits, "export_measure_drift"),
+    (visits, "visit_history_features"), (visits, "session_consistency_checks"), (model, "visitor_prediction_rollup"), (model, "visitor_rmse"),
 ]
 
 

@@ -1,14 +1,18 @@
-"""Queries on the order of visits: paths to purchases, attribution, returning visitors, and drift of the export."""
+"""Queries on the order of visits: paths to purchases, attribution, returning visitors, history
+before each visit, checks of the log, and drift of the export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitlens.operators import history
 from visitlens.operators import visits as VI
 from visitlens.operators.export import typed_export
 from visitlens.plans.export import BOTH_SPLITS_CTE, typed_export_sql
 from visitlens.plans.inputs import both_splits, sessions
 from visitlens.plans.sql_common import TRAIN
+from visitlens.runtime import new_run_dir, written
 from visitlens.sources.tables import SPLITS, read_export, table_path
 
 
@@ -37,6 +41,21 @@ def export_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return VI.export_measure_drift(both_splits(spark, data_dir), train.unionByName(test), links)
 
 
+def visit_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every visit, what its visitor had done before it, without looking ahead."""
+    return history.visit_history(both_splits(spark, data_dir))
+
+
+def session_consistency_checks(spark: SparkSession, data_dir: str, broken_dir: str | None = None) -> DataFrame:
+    """How many rows break each rule that the columns of the log should keep.
+
+    Writes the rows that break one to ``broken_dir`` (a new folder by default), by rule."""
+    checked = written(history.checked_rows(both_splits(spark, data_dir)), "checked-sessions")
+    broken = checked.where(F.size("broken") > 0).withColumn("rule", F.explode("broken")).drop("checked", "broken")
+    broken.write.partitionBy("rule").parquet(f"{broken_dir or new_run_dir(spark, 'inconsistent-sessions')}/rows")
+    return history.rule_counts(checked, list(SPLITS))
+
+
 # Reference SQL (DuckDB).
 _VISITS = TRAIN + """, v AS (SELECT fullVisitorId, visitId, CAST(sum(coalesce(totals_transactionRevenue, 0)) AS BIGINT) AS revenue,
   min((visitStartTime, date, channelGrouping)) AS f FROM s GROUP BY ALL),
@@ -88,3 +107,27 @@ m AS (SELECT split, month, 'visits' AS measure, CAST(ext_sessions AS DOUBLE) AS
   UNION ALL SELECT split, month, 'revenue', ext_revenue, revenue / 1000000 FROM p WHERE split = 'train'
   UNION ALL SELECT split, month, 'transactions', ext_transactions, CAST(revenue > 0 AS INT) FROM p WHERE split = 'train')
 SELECT split, month, measure, count(*) AS pairs, sum(e) AS export_total, sum(s) AS session_total FROM m WHERE e IS NOT NULL GROUP BY ALL"""
+
+VISIT_HISTORY_FEATURES_SQL = BOTH_SPLITS_CTE + """, v AS (SELECT fullVisitorId, visitId, min(visitStartTime) AS start,
+  sum(coalesce(totals_transactionRevenue, 0)) AS revenue, sum(coalesce(totals_pageviews, 0)) AS pageviews FROM ss GROUP BY ALL)
+SELECT fullVisitorId, visitId, start, count(*) OVER p AS visits_before, count(*) OVER (r RANGE BETWEEN 2592000 PRECEDING AND 1 PRECEDING) AS visits_30d,
+  count(CASE WHEN revenue > 0 THEN 1 END) OVER p AS purchases_before, CAST(coalesce(sum(revenue) OVER p, 0) AS BIGINT) AS revenue_before,
+  CAST(coalesce(sum(pageviews) OVER p, 0) AS BIGINT) AS pageviews_before, start - max(start) OVER p AS seconds_since_visit,
+  start - max(CASE WHEN revenue > 0 THEN start END) OVER p AS seconds_since_purchase
+FROM v WINDOW r AS (PARTITION BY fullVisitorId ORDER BY start), p AS (PARTITION BY fullVisitorId ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+_RULES_SQL = {
+    "visitor_id": "regexp_full_match(fullVisitorId, '[0-9]{19}')",
+    "session_id": "sessionId = fullVisitorId || '_' || visitId",
+    "local_day": "date = CAST(strftime(make_timestamp((visitStartTime - 28800) * 1000000), '%Y%m%d') AS BIGINT)",
+    "visit_id": "visitId <= visitStartTime",
+    "visit_order": "CASE WHEN fullVisitorId IS NOT NULL AND visitStartTime IS NOT NULL AND visitNumber IS NOT NULL THEN coalesce(highest < visitNumber, true) END",
+    "mobile": "device_isMobile = (device_deviceCategory IN ('mobile', 'tablet'))",
+    "bounce": "(coalesce(totals_bounces, 0) = 1) = (totals_hits = 1)",
+    "new_visit": "(coalesce(totals_newVisits, 0) = 1) = (visitNumber = 1)",
+    "pageviews": "totals_pageviews <= totals_hits",
+}
+SESSION_CONSISTENCY_CHECKS_SQL = BOTH_SPLITS_CTE + f""", h AS (SELECT *, max(visitNumber) OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime
+  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS highest FROM ss),
+k AS ({' UNION ALL '.join(f"SELECT split, '{name}' AS rule, {holds} AS holds FROM h" for name, holds in _RULES_SQL.items())})
+SELECT split, rule, count(holds) AS checked, count_if(NOT holds) AS broken FROM k GROUP BY ALL"""
