@@ -9,7 +9,7 @@ from visitlens.modeling.evaluation import ranking_quality, visitor_rmse
 from visitlens.modeling.forecast import DAY, forecast_revenue, past_cutoffs
 from visitlens.modeling.importance import permutation_importance, permutation_retrain, split_counts
 from visitlens.modeling.purchases import fold_classifiers, out_of_fold, session_table
-from visitlens.modeling.trees import Model, Settings
+from visitlens.modeling.trees import Bins, Fit, Model, Rows, Settings, boost
 from visitlens.operators.ordering import shuffled_places
 from visitlens.operators.sessions import valid_sessions
 from visitlens.plans import model, prep
@@ -50,6 +50,20 @@ def test_trees_do_not_depend_on_how_rows_are_divided(planted):
     assert all(m.valid_errors[-1] < variance / 2 and m.train_rows + m.valid_rows == N for m in whole.values())
 
 
+def test_each_row_is_added_up_once_and_then_in_smaller_children_only(monkeypatch):
+    """Below the root at most half of a node's rows are added up, and features with few bins share a count."""
+    random, added = np.random.default_rng(3), []
+    columns = [random.integers(0, 4, N).astype(float) for _ in range(6)]
+    bins = Bins(list("abcdef"), [np.arange(3.0)] * 6)
+    rows = Rows(np.arange(N), np.zeros(N, np.int32), columns[0] * 2 + columns[3], bins.codes(columns), bins, QUICK, {"m": Fit(None, tuple(range(6)))})
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *more: added.append(len(x)) or count(x, *more))
+    model = boost(rows, {"m": Model(QUICK)}, 1, 1, 1)["m"]
+    drawn, sizes = int(rows.drawn(0).sum()), added[::2]
+    assert (model.trees[0][0] >= 0).sum() == 7
+    assert sizes[0] == drawn and len(sizes) == 4 and sum(sizes[1:]) <= drawn
+
+
 def test_more_rounds_continue_the_kept_trees(planted, tmp_path):
     fit = lambda rounds, where: train(planted, ["x", "z"], "label", "row", rounds, settings=QUICK, model_dir=where)[0]
     straight = fit(8, None)
