@@ -99,6 +99,7 @@ def test_predictions_and_importance_equal_plain_scoring(planted):
             scores = m.scores(bins.codes([moved[c] for c in features]))
             drops.append((np.sum((label - scores) ** 2) - np.sum((label - columns["p"]) ** 2)) / np.sum((label - label.mean()) ** 2))
         assert found[f].mean_drop == pytest.approx(np.mean(drops), abs=1e-6) and found[f].std_drop == pytest.approx(np.std(drops), abs=1e-6)
+    assert sorted(found.values()) == sorted(permutation_importance(planted, m, bins, "label", "row", N, repeats=2, seed=4, stretch_rows=70).collect())
     assert found["dull"].mean_drop == 0 and found["x"].mean_drop > found["z"].mean_drop
     splits = {r.feature: r.splits for r in split_counts(planted.sparkSession, m, bins).collect()}
     assert splits["x"] > splits["dull"] == 0 and sum(splits.values()) == sum(int((t[0] >= 0).sum()) for t in m.trees)
