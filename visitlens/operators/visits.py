@@ -47,11 +47,13 @@ def channel_attribution(sessions: DataFrame) -> DataFrame:
         F.max_by("channel", "to").alias("last"), F.collect_list(F.struct("channel", "visits")).alias("parts"))  # one for each channel
     credit = journeys.select("*", F.explode("parts").alias("part"))
     channel, revenue = F.col("part.channel"), F.col("revenue")
+    # Whole units and what is left of them are added up apart, so the sum doesn't depend on the order of rows.
+    whole, rest = F.expr("sum(part.visits * (revenue div all_visits))"), F.expr("sum(part.visits * (revenue % all_visits) / all_visits)")
     return credit.groupBy(channel.alias("channelGrouping")).agg(
         F.count_if(revenue > 0).alias("journeys"),
         F.sum(F.when(channel.eqNullSafe(F.col("first")), revenue).otherwise(0)).alias("first_touch_revenue"),
         F.sum(F.when(channel.eqNullSafe(F.col("last")), revenue).otherwise(0)).alias("last_touch_revenue"),
-        F.sum(revenue * F.col("part.visits") / F.col("all_visits")).alias("linear_revenue"))
+        (whole + rest).alias("linear_revenue"))
 
 
 def _active(sessions: DataFrame, period: str) -> DataFrame:

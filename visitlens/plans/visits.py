@@ -75,7 +75,7 @@ CHANNEL_ATTRIBUTION_SQL = _VISITS + """, j AS (SELECT *, greatest(max(revenue) O
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
 SELECT channel AS channelGrouping, count_if(k = 1 AND r > 0) AS journeys,
   CAST(sum(CASE WHEN k = 1 AND channel = a THEN r ELSE 0 END) AS BIGINT) AS first_touch_revenue,
-  CAST(sum(CASE WHEN k = 1 AND channel = z THEN r ELSE 0 END) AS BIGINT) AS last_touch_revenue, sum(r / n) AS linear_revenue
+  CAST(sum(CASE WHEN k = 1 AND channel = z THEN r ELSE 0 END) AS BIGINT) AS last_touch_revenue, sum(r // n) + sum((r % n) / n) AS linear_revenue
 FROM j GROUP BY channel"""
 
 _DAYS = BOTH_SPLITS_CTE + """, d AS (SELECT fullVisitorId, visitId,
