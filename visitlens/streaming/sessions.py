@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.calendar import epoch_to_timestamp, parse_compact_date
-from visitlens.functions.json_cells import all_cells_ok, first_bad_cell, flat_leaf_columns
+from visitlens.functions.json_cells import all_cells_ok, first_bad_cell, flat_leaf_columns, parse_cells
 from visitlens.functions.measures import rate, revenue_or_zero
-from visitlens.operators.sessions import json_fingerprint, with_parsed_cells
+from visitlens.operators.sessions import json_fingerprint
 from visitlens.runtime import write_once
 from visitlens.schemas import SCALAR_COLUMNS, SESSIONS_RAW
 
@@ -48,7 +48,7 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def parsed_stream(raw: DataFrame) -> DataFrame:
     """Raw rows with their parsed cells and a validity flag."""
-    return with_parsed_cells(raw).withColumn("_ok", all_cells_ok())
+    return parse_cells(raw).withColumn("_ok", all_cells_ok())
 
 
 def valid_flat_stream(parsed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
