@@ -1,7 +1,10 @@
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, visit_row
-from visitlens.operators.sessions import malformed_rows, valid_sessions
+from visitlens.operators.sessions import flatten_valid, malformed_rows, valid_sessions
+from visitlens.plans.inputs import PLACE, train_rows_in_order
+from visitlens.plans.prep import assign_folds
+from visitlens.schemas import JSON_COLUMNS
 
 
 def test_ids_kept_as_text_and_leaves_typed(spark):
@@ -51,3 +54,26 @@ def test_unicode_and_long_text_kept_exactly(spark):
     rows = [visit_row(geo={"city": city, "country": "Ísland"})]
     out = valid_sessions(raw_frame(spark, rows)).collect()[0]
     assert out["geoNetwork_city"] == city and out["geoNetwork_country"] == "Ísland"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString(), df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_cells_are_parsed_together_and_repeats_dropped_without_sorting(spark):
+    rows = raw_frame(spark, [visit_row(), visit_row(), visit_row(number=2)])
+    assert _plan(flatten_valid(rows))[0].count("from_json(") == 2  # all cells, and the ad click within
+    assert "SortAggregate" not in _plan(valid_sessions(rows))[1] and valid_sessions(rows).count() == 2
+
+
+def test_rows_alike_but_for_their_cells_keep_the_order_of_the_raw_rows(spark, tmp_path):
+    """Values are made up; only rows that tie in time, session and date are ordered by their JSON text."""
+    hits = [{"visits": "1", "hits": h} for h in ("3", "1", "2")]
+    rows = [visit_row(totals=h) for h in hits] + [visit_row(totals=hits[0]), visit_row(visitor="1", start=5), visit_row(totals="{")]
+    for split in ("train", "test"):
+        raw_frame(spark, rows).write.parquet(str(tmp_path / f"sessions_{split}.parquet"))
+    placed, _ = train_rows_in_order(spark, str(tmp_path), "totals_hits")
+    assert not set(placed.columns) & set(JSON_COLUMNS)
+    assert [r.totals_hits for r in placed.orderBy(*PLACE).collect()] == [1, 1, 2, 3]
+    folds = sorted((r.row_index, r.sessionId, r.fold) for r in assign_folds(spark, str(tmp_path), 2).collect())
+    assert folds == [(0, "1_100", 0), (1, "007_100", 0), (2, "007_100", 1), (3, "007_100", 1)]

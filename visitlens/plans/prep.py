@@ -10,7 +10,7 @@ from visitlens.operators import correlation as CO
 from visitlens.operators import encode as EN
 from visitlens.operators.ordering import assign_folds as assign_folds_op, permute_columns as permute_op
 from visitlens.operators.sessions import with_split
-from visitlens.plans.inputs import ROW_ORDER, both_splits, raw_train_rows, sessions
+from visitlens.plans.inputs import PLACE, ROW_ORDER, both_splits, sessions, train_rows_in_order
 from visitlens.plans.sql_common import TRAIN, valid_sessions_cte
 from visitlens.runtime import written
 from visitlens.schemas import JSON_COLUMNS, SCALAR_COLUMNS
@@ -76,8 +76,8 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five contiguous folds of train sessions in raw-row order."""
-    rows = raw_train_rows(spark, data_dir)
-    return assign_folds_op(rows, [F.col(c).asc() for c in ROW_ORDER], k, keep=["sessionId", "date"])
+    rows, tasks = train_rows_in_order(spark, data_dir)
+    return assign_folds_op(rows, [F.col(c).asc() for c in PLACE], k, tasks, keep=["sessionId", "date"])
 
 
 PERMUTED_COLUMNS = ["totals_hits", "totals_pageviews", "visitNumber"]
@@ -86,8 +86,9 @@ PERMUTED_COLUMNS = ["totals_hits", "totals_pageviews", "visitNumber"]
 def permute_columns(spark: SparkSession, data_dir: str, columns: list[str] = PERMUTED_COLUMNS,
                     seed: int = 1) -> DataFrame:
     """Train sessions with the named columns shuffled independently, reproducibly by seed."""
-    rows = raw_train_rows(spark, data_dir)
-    return permute_op(rows, columns, ROW_ORDER, seed, keep=["sessionId", "date", "totals_hits", "totals_pageviews", "visitNumber"])
+    keep = ["sessionId", "date", "totals_hits", "totals_pageviews", "visitNumber"]
+    rows, tasks = train_rows_in_order(spark, data_dir, *keep, *columns)
+    return permute_op(rows, columns, PLACE, seed, tasks, keep)
 
 
 CORRELATION_COLUMNS = [
