@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, visit_row
+from visitlens.operators import schema_discovery
 from visitlens.operators.approx import heavy_hitters
 from visitlens.operators.encode import build_dictionary, encode
 from visitlens.operators.ordering import exact_quantiles
@@ -44,6 +45,14 @@ def test_schema_has_leaves_of_any_depth(spark):
     assert found == {"device_a_b_c_d_e_f": ("integer", 1), "device_a": ("string", 1)}
 
 
+def test_schema_without_deep_objects_takes_one_scan(spark, monkeypatch):
+    scans, observe = [], schema_discovery.leaf_observations
+    monkeypatch.setattr(schema_discovery, "leaf_observations", lambda *how: scans.append(how) or observe(*how))
+    rows = raw_frame(spark, [visit_row(traffic={"source": "s", "adwordsClickInfo": {"page": 1}})]).withColumn("split", F.lit("train"))
+    found = {r["path"] for r in discover_json_schema(rows, ["trafficSource"]).collect()}
+    assert found == {"trafficSource_source", "trafficSource_adwordsClickInfo_page"} and len(scans) == 1
+
+
 def test_export_line_with_a_missing_field_is_reported(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('# report\n\nClient Id,Sessions,Avg. Session Duration,Bounce Rate,Revenue,Transactions,Goal Conversion Rate\n'

@@ -1,15 +1,16 @@
 """Finding every JSON leaf path of the visit cells, with its value type.
 
 Each cell is read as a map from key to variant, so a leaf keeps its JSON type
-(a quoted number stays a string).  Objects are opened level by level for as long
-as any row has one left, within the row, so one scan counts all cells; every (path, type) pair is counted in one aggregation, so rare
-keys are found however few rows hold them.
+(a quoted number stays a string).  Objects are opened within the row, so one
+scan counts every (path, type) pair, and rare keys are found however few rows
+hold them.  Only if an object is left then do deeper levels take another scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from visitlens.runtime import materialize
 from visitlens.schemas import JSON_COLUMNS
 
 _KV = "map<string,variant>"
@@ -40,24 +41,27 @@ def _opened(leaf: Column) -> Column:
     return F.when(_is_object(leaf), _members(leaf["path"], F.variant_get(leaf["v"], "$", _KV))).otherwise(F.array(leaf))
 
 
-def leaf_observations(rows: DataFrame, cells: list[str] = JSON_COLUMNS) -> DataFrame:
-    """(split, path, value_type) for every non-null leaf of every row.
+def leaf_observations(rows: DataFrame, cells: list[str], levels: int) -> DataFrame:
+    """(split, path, value_type) for every non-null leaf of every row; what lies
+    deeper than ``levels`` levels in a cell's members is one leaf of type 'object'.
 
     ``rows`` needs a ``split`` column and the JSON text cells.
     """
-    top = F.array_compact(F.array(*[_members(F.lit(cell), F.from_json(F.col(cell), _KV)) for cell in cells]))
-    level = rows.select("split", F.flatten(top).alias("leaves"))
-    while not level.where(F.exists("leaves", _is_object)).isEmpty():
-        level = level.select("split", F.flatten(F.transform("leaves", _opened)).alias("leaves"))
-    leaves = level.select("split", F.inline("leaves")).where(~F.is_variant_null("v"))
-    return leaves.select("split", "path", _type_name(F.col("v")).alias("value_type"))
+    leaves = F.flatten(F.array_compact(F.array(*[_members(F.lit(cell), F.from_json(F.col(cell), _KV)) for cell in cells])))
+    for _ in range(levels):
+        leaves = F.flatten(F.transform(leaves, _opened))
+    found = rows.select("split", F.inline(leaves)).where(~F.is_variant_null("v"))
+    return found.select("split", "path", _type_name(F.col("v")).alias("value_type"))
 
 
 def discover_json_schema(rows: DataFrame, cells: list[str] = JSON_COLUMNS) -> DataFrame:
     """One row per (split, path): its value type ('mixed' when rows disagree) and
     how many rows hold a non-null value there."""
-    obs = leaf_observations(rows, cells)
-    per_type = obs.groupBy("split", "path", "value_type").agg(F.count(F.lit(1)).alias("n"))
+    levels, left = 0, True
+    while left:
+        levels += 1
+        per_type = materialize(leaf_observations(rows, cells, levels).groupBy("split", "path", "value_type").agg(F.count(F.lit(1)).alias("n")))
+        left = not per_type.where(F.col("value_type") == "object").isEmpty()
     return per_type.groupBy("split", "path").agg(
         F.when(F.count(F.lit(1)) > 1, F.lit("mixed")).otherwise(F.first("value_type")).alias("value_type"),
         F.sum("n").alias("rows_present"),
