@@ -64,6 +64,23 @@ def test_each_row_is_added_up_once_and_then_in_smaller_children_only(monkeypatch
     assert sizes[0] == drawn and len(sizes) == 4 and sum(sizes[1:]) <= drawn
 
 
+def test_features_that_go_together_share_a_count(monkeypatch):
+    """Sixteen bins each would make 65,536 combinations, of which only sixteen occur; sums stay those of each feature alone."""
+    random, added = np.random.default_rng(5), []
+    first = random.integers(0, 16, N)
+    columns = [((first * step) % 16).astype(float) for step in (1, 3, 5, 7)]
+    bins = Bins(list("abcd"), [np.arange(15.0)] * 4)
+    settings = Settings(depth=1, feature_share=1.0)
+    rows = Rows(np.arange(N), np.zeros(N, np.int32), first * 2.0, bins.codes(columns), bins, settings, {"m": Fit(None, (0, 1, 2, 3))}).begin({"m": Model(settings)})
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *more: added.append(len(x)) or count(x, *more))
+    sums = rows.sums({"m": np.full((3, 3), -1.0)}, 0, {"m": 0}, {"m": np.zeros(1, np.int64)})["m"][:, 0]
+    drawn = rows.drawn(0)
+    assert added == [drawn.sum()] * 2
+    assert sums[2].tolist() == np.concatenate([count(c[drawn].astype(int), None, 16) for c in columns]).tolist()
+    assert sums[0].tolist() == np.concatenate([count(c[drawn].astype(int), first[drawn] * 2.0 * 2**20, 16) for c in columns]).tolist()
+
+
 def test_more_rounds_continue_the_kept_trees(planted, tmp_path):
     fit = lambda rounds, where: train(planted, ["x", "z"], "label", "row", rounds, settings=QUICK, model_dir=where)[0]
     straight = fit(8, None)
