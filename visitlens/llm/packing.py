@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from visitlens.llm.storage import stored
 
 #: Letters, perhaps with marks behind them.
 PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:#*$%&|<>()-]*)")
+#: Texts that a task holds as Python strings at a time.
+AT_ONCE = 256
 #: Partitions whose open windows are packed together in one task.
 MERGED = 64
 
@@ -143,21 +146,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
     names = ["key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "part", "closed"] + ["ids"] * with_ids
     kinds = {"key": "string", "part": "int", "closed": "boolean", "ids": "array<int>"}
     schema = ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names)
+    arrow = {"key": pa.string(), "part": pa.int32(), "closed": pa.bool_(), "ids": pa.list_(pa.int32())}
     end = np.array([end_token], "<u4").tobytes()
 
-    def closed(held: dict[int, list[list]], windows: OpenWindows) -> pd.DataFrame:
+    def frame(rows: list[list]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, arrow.get(n, pa.int64())) for n, c in zip(names, columns)], names=names)
+
+    def closed(held: dict[int, list[list]], windows: OpenWindows) -> pa.RecordBatch:
         """Takes out the pieces of windows that are full."""
-        return pd.DataFrame([row for w in [w for w in held if w not in windows.fill] for row in held.pop(w)], columns=names)
+        return frame([row for w in [w for w in held if w not in windows.fill] for row in held.pop(w)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, windows = _words(tokenizer_path, words), None
         held: dict[int, list[list]] = {}  # pieces by window, until it is closed
-        for batch in batches:
-            if not len(batch):
-                continue
-            part = int(batch["part"].iloc[0])
+        for some in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
+            part = some.column("part")[0].as_py()
             windows = windows or OpenWindows(part << 32, size, open_windows, slack)
-            for key, ids in zip(batch["id"], tokens.of(batch["text"].fillna("").tolist())):
+            for key, ids in zip(some.column("id").to_pylist(), tokens.of([t or "" for t in some.column("text").to_pylist()])):
                 ids, start = ids + end, 0
                 total = len(ids) // 4
                 for window, offset, length in windows.place(total):
@@ -167,12 +173,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_t
                     start += length
                 if len(held) > 4 * open_windows:
                     yield closed(held, windows)
-            yield closed(held, windows)
         tokens.older = {}  # the worker may go on to other work
-        yield pd.DataFrame([row for rows in held.values() for row in rows], columns=names).assign(closed=False)
+        if windows:
+            yield closed(held, windows)
+            yield frame([[*row[:8], False, *row[9:]] for rows in held.values() for row in rows])
 
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.spark_partition_id().alias("part"))
-    pieces = stored(source.mapInPandas(run, schema), "pieces")
+    pieces = stored(source.mapInArrow(run, schema), "pieces")
     left = pieces.where("not closed")
     parts = (left.agg(F.max("part")).first()[0] or 0) + 1
     out, level = pieces.where("closed"), 1
