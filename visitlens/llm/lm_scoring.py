@@ -31,7 +31,7 @@ from visitlens.llm.word_hashes import chunks
 #: Stands for the end of a text among the hashes of words.
 END_WORD = np.uint64(0xE0D)
 #: Bytes of text in a block.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: Runs in a part of the context tree, about.
 PART = 250_000
 
@@ -47,7 +47,7 @@ def learn(docs: DataFrame, depth: int, held_out: Callable[[str | None], bool]) -
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = ((held_out(key), (text or "").encode()) for batch in batches for key, text in zip(batch["id"], batch["text"]))
-        for some in stretches(texts, 1 << 22):
+        for some in stretches(texts, 1 << 20):
             for held in (False, True):
                 if own := [text for flag, text in some if flag == held]:
                     runs, n = np.unique(byte_runs(own, depth)[0], return_counts=True)
