@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, visit_row
+from visitlens.operators import sessions
 from visitlens.operators.sessions import flatten_valid, malformed_rows, valid_sessions
 from visitlens.plans.inputs import PLACE, train_rows_in_order
 from visitlens.plans.prep import assign_folds
@@ -66,6 +67,13 @@ def test_cells_are_parsed_together_and_repeats_dropped_without_sorting(spark):
     assert "SortAggregate" not in _plan(valid_sessions(rows))[1] and valid_sessions(rows).count() == 2
 
 
+def test_no_task_holds_more_than_its_share_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "FLAT_TASK_ROWS", 20)
+    distinct = valid_sessions(raw_frame(spark, [visit_row(visit_id=i) for i in range(1_000)] * 2))
+    held = [r["count"] for r in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1_000 and max(held) <= 40
+
+
 def test_rows_alike_but_for_their_cells_keep_the_order_of_the_raw_rows(spark, tmp_path):
     """Values are made up; only rows that tie in time, session and date are ordered by their JSON text."""
     hits = [{"visits": "1", "hits": h} for h in ("3", "1", "2")]
