@@ -9,7 +9,7 @@ from visitlens.modeling.evaluation import ranking_quality, visitor_rmse
 from visitlens.modeling.forecast import DAY, forecast_revenue, past_cutoffs
 from visitlens.modeling.importance import permutation_importance, permutation_retrain, split_counts
 from visitlens.modeling.purchases import fold_classifiers, out_of_fold, session_table
-from visitlens.modeling.trees import Bins, Fit, Model, Rows, Settings, boost
+from visitlens.modeling.trees import Bins, Fit, Model, Rows, Settings, boost, descend, empty_tree, leaves
 from visitlens.operators.ordering import shuffled_places
 from visitlens.operators.sessions import valid_sessions
 from visitlens.plans import model, prep
@@ -122,6 +122,18 @@ def test_predictions_and_importance_equal_plain_scoring(planted):
     assert splits["x"] > splits["dull"] == 0 and sum(splits.values()) == sum(int((t[0] >= 0).sum()) for t in m.trees)
 
 
+@pytest.mark.parametrize("depth", [1, 5, 8])
+def test_leaves_found_by_bins_equal_those_reached_by_descent(depth):
+    rng, settings = np.random.default_rng(depth), Settings(depth=depth)
+    tree, codes = empty_tree(settings), rng.integers(0, 256, (5_000, 6)).astype(np.uint8)
+    tree[2] = rng.normal(size=settings.nodes)
+    for n in range(2**depth - 1):
+        if n == 0 or tree[0, (n - 1) // 2] >= 0 and rng.random() < 0.95:
+            tree[:2, n] = rng.integers(0, 6), rng.integers(0, 255)
+    found = sum(p.value(np.bitwise_and.reduce([bits[codes[:, f]] for f, bits in p.open_to.items()])) for p in leaves(tree))
+    assert (found == tree[2][descend(tree, codes, depth)]).all()
+
+
 def test_retraining_without_the_signal_is_worse(planted):
     features = ["x", "z"]
     base, _ = cross_validate(planted, features, "label", "row", rounds=8, settings=QUICK)
