@@ -63,11 +63,14 @@ class WordTokens(dict):
                 self.older = self.copy()
                 self.clear()
             found = [[*map(self.get, words)] for words in split]
-            new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
+            gaps = [[i for i, known in enumerate(ids) if known is None] for ids in found]
+            new = {words[i] for words, missing in zip(split, gaps) for i in missing}
             if new:
                 self.learn(new)
-            for words, ids in zip(split, found):
-                yield b"".join([self[w] for w in words] if None in ids else ids)
+            for words, ids, missing in zip(split, found, gaps):
+                for i in missing:
+                    ids[i] = self[words[i]]
+                yield b"".join(ids)
 
     def learn(self, words: set[str]) -> None:
         """Letters are looked up apart from the marks behind them, since the vocabulary
@@ -75,8 +78,10 @@ class WordTokens(dict):
         encoded in one text with a special token between them, which no other token crosses."""
         known = {w: self.older[w] for w in words if w in self.older}
         self.update(known)
-        parts = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in words if w not in known}
-        new = {p for part in parts.values() for p in part if p not in self}
+        words = words.difference(known)
+        letters = {w: w.lower() for w in words if w.isascii() and w.isalpha()}
+        parts = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) if (m := PLAIN.fullmatch(w)) else (w,) for w in words.difference(letters)}
+        new = {p for part in (letters.values(), *parts.values()) for p in part if p not in self}
         apart = [p for p in new if self.gap is None or "<|" in p]
         joined = [*new.difference(apart)]
         if joined:
@@ -87,8 +92,11 @@ class WordTokens(dict):
                 start = end + 4
         for part, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
             self[part] = array("I", found.ids).tobytes()
+        for word, part in letters.items():
+            self[word] = self[part]
         for word, part in parts.items():
-            self[word] = b"".join([self[p] for p in part])
+            if len(part) > 1:
+                self[word] = self[part[0]] + self[part[1]]
 
 
 @functools.lru_cache(maxsize=1)
